@@ -16,7 +16,6 @@ from changeyard.jobs.common import DEFAULT_CLOCK, classified_orders, clock_colum
 from changeyard.operators import decode as dec
 from changeyard.functions.ranking import global_rank
 from changeyard.operators.compact import compact_changes
-from changeyard.operators.enrich import first_match
 from changeyard.operators.merge import merge_orders, stale_batch_keys
 from changeyard.operators.validate import split_rejects
 from changeyard.plans.warehouse import applied_changes, classify_messages, rejects, settle
@@ -129,11 +128,6 @@ def split_rejects_job(spark: SparkSession, source_dir: str, now: Clock = DEFAULT
     return set_aside
 
 
-def first_match_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One customer document per customer_id, the lowest _id."""
-    return first_match(read_collection(spark, source_dir, "customer_docs"))
-
-
 def compact_changes_job(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -> DataFrame:
     """All applied changes of each order reduced to one row."""
     return compact_changes(applied_changes(settle(classified_orders(spark, source_dir, now))))

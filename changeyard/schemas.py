@@ -157,6 +157,14 @@ QUARANTINE = T.StructType(
     ]
 )
 
+# Source documents refused when loading the warehouse from a snapshot.
+DOCUMENT_REJECTS = T.StructType(
+    [
+        T.StructField("_id", S),
+        T.StructField("reason", S),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "customer_docs": CUSTOMER_DOCS,
     "order_docs": ORDER_DOCS,
