@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from changeyard.functions.conversions import clock
+from changeyard.operators.decode import spread_for_decoding
 from changeyard.plans.warehouse import ORDERS_TOPIC, classify_messages
 from changeyard.sources.tables import read_collection, read_topic
 
@@ -22,7 +23,7 @@ def clock_column(now: str | datetime | None) -> Column:
 
 def order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders topic of the exported log (the key is never read)."""
-    return read_topic(spark, source_dir, [ORDERS_TOPIC]).select("seq", "value")
+    return spread_for_decoding(read_topic(spark, source_dir, [ORDERS_TOPIC]).select("seq", "value"))
 
 
 def classified_orders(

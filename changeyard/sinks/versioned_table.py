@@ -16,12 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
+_COMMIT = T.StructType([T.StructField("version", T.LongType())])
 
 
 def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -43,11 +38,15 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.sort_key = sort_key
+        self._version: int | None = None
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}"
 
     def current_version(self) -> int | None:
+        """Newest committed version; this writer's own last commit once it made one."""
+        if self._version is not None:
+            return self._version
         commits = _exists(self.spark, f"{self.root}/_commits", _COMMIT)
         if commits is None:
             return None
@@ -83,10 +82,10 @@ class VersionedTable:
             .write.mode("errorifexists")
             .parquet(path)
         )
-        count = self.spark.read.schema(self.schema).parquet(path).count()
-        self.spark.createDataFrame([(version, count)], _COMMIT).coalesce(1).write.mode(
+        self.spark.createDataFrame([(version,)], _COMMIT).coalesce(1).write.mode(
             "append"
         ).parquet(f"{self.root}/_commits")
+        self._version = version
         return version
 
 

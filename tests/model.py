@@ -212,3 +212,54 @@ def compact(applied: list[dict]) -> dict[str, dict]:
 
 def backfill(folder: str) -> dict[str, dict]:
     return compact([r for r in classify(folder) if r["outcome"] == "applied"])
+
+
+# --- capture -----------------------------------------------------------------
+
+
+def iso_capture(now: datetime) -> str:
+    text = now.strftime("%Y-%m-%dT%H:%M:%S")
+    return text + (f".{now.microsecond:06d}" if now.microsecond else "")
+
+
+def ext_member(v):
+    """Top-level Extended JSON member as the payload carries it."""
+    if isinstance(v, dict) and len(v) == 1 and isinstance(v.get("$oid"), str):
+        return v["$oid"]
+    if isinstance(v, dict) and len(v) == 1 and isinstance(v.get("$date"), str):
+        moment = datetime.fromisoformat(v["$date"].replace("Z", "+00:00")).replace(tzinfo=None)
+        text = moment.strftime("%Y-%m-%d %H:%M:%S")
+        return text + (f".{moment.microsecond:06d}" if moment.microsecond else "")
+    return v
+
+
+def distinct_events(folder: str) -> dict[int, dict]:
+    return {e["seq"]: e for e in load(folder, "change_events")}
+
+
+def envelope(event: dict, now: datetime = NOW) -> dict:
+    """The envelope of one change event, as a parsed JSON object."""
+    op = event["operationType"]
+    key = event["documentKey"] or {}
+    ns = event["ns"] or {}
+    env = {
+        "operation": op,
+        "timestamp": iso_capture(now),
+        "document_id": key.get("_id") if key.get("_id") is not None else "",
+        "collection": ns.get("coll") if ns.get("coll") is not None else "",
+    }
+    doc = event["fullDocument"]
+    if op in ("insert", "update", "replace"):
+        if doc is None:
+            env["data"] = {} if op != "update" else None
+        else:
+            parsed = json.loads(doc, parse_float=Num, parse_int=Num, parse_constant=Num)
+            env["data"] = {k: ext_member(v) for k, v in parsed.items()}
+    elif op == "delete":
+        env["data"] = None
+    return env
+
+
+def topic_of(event: dict):
+    coll = (event["ns"] or {}).get("coll")
+    return {"orders": "orders-cdc", "customers": "customers-cdc"}.get(coll)
