@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeyard.functions.conversions import timestamp_text
@@ -31,6 +31,17 @@ def _applied(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -
     return applied_changes(settle(classified_orders(spark, source_dir, now)))
 
 
+def _staged(spark: SparkSession, source_dir: str, now: Clock, name: str) -> DataFrame:
+    """Settled orders messages written once, for reports that read them twice.
+
+    Decoding is the costly step; a report that derives two inputs from the
+    log reads this written copy instead of decoding twice.
+    """
+    folder = new_work_dir(spark, name)
+    settle(classified_orders(spark, source_dir, now)).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def hot_documents(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
     """The documents with the most orders messages and their share of all.
 
@@ -93,7 +104,9 @@ def capture_lag_quantiles(
 
 def late_changes(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Applied changes older than a change of the same order applied before them."""
-    applied = _applied(spark, source_dir, now).where(F.col("order_updated_at").isNotNull())
+    applied = applied_changes(_staged(spark, source_dir, now, "late-changes")).where(
+        F.col("order_updated_at").isNotNull()
+    )
     with_before = max_before(
         applied.select("seq", "order_id", "order_updated_at"),
         key="order_id",
@@ -150,15 +163,28 @@ def payload_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedupe_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages whose bytes repeat an earlier message of the same topic.
 
-    A window over (topic, value) finds the first holder of each value with
-    one shuffle of the log.
+    Messages are grouped by a SHA-256 digest of their bytes, so the shuffle
+    carries 32 bytes per message instead of the message, and the grouping
+    combines map-side even when one value repeats millions of times. Only
+    groups with repeats are joined back, and each candidate is confirmed
+    byte for byte against the first holder of its digest.
     """
-    messages = read_table(spark, source_dir, "topic_messages").select("seq", "topic", "value")
-    first = F.min("seq").over(Window.partitionBy("topic", "value"))
+    messages = (
+        read_table(spark, source_dir, "topic_messages")
+        .where(F.col("value").isNotNull() & (F.length("value") > 0))
+        .select("seq", "topic", "value", F.sha2(F.col("value"), 256).alias("digest"))
+    )
+    repeated = (
+        messages.groupBy("topic", "digest")
+        .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("holders"))
+        .where(F.col("holders") > 1)
+        .drop("holders")
+    )
+    candidates = messages.join(repeated, ["topic", "digest"]).where(F.col("seq") > F.col("first_seq"))
+    firsts = messages.select(F.col("seq").alias("first_seq"), F.col("value").alias("first_value"))
     return (
-        messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
-        .withColumn("first_seq", first)
-        .where(F.col("seq") > F.col("first_seq"))
+        candidates.join(firsts, "first_seq")
+        .where(F.col("value") == F.col("first_value"))
         .select("seq", "topic", "first_seq")
     )
 
@@ -178,16 +204,16 @@ def shared_order_ids(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_
 
 def deleted_orders_in_warehouse(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Documents whose last message is a delete but whose order stays stored."""
-    classified = classified_orders(spark, source_dir, now)
+    settled = _staged(spark, source_dir, now, "deleted-orders")
     last = (
-        classified.where(F.col("decodable") & F.col("document_id").isNotNull())
+        settled.where(F.col("decodable") & F.col("document_id").isNotNull())
         .groupBy("document_id")
         .agg(F.max_by(F.struct("operation", "seq"), "seq").alias("_last"))
         .where(F.col("_last.operation") == "delete")
         .select("document_id", F.col("_last.seq").alias("delete_seq"))
     )
     applied = (
-        applied_changes(settle(classified))
+        applied_changes(settled)
         .where(F.col("document_id").isNotNull())
         .groupBy("document_id")
         .agg(F.max_by("order_id", "seq").alias("order_id"))
@@ -197,7 +223,7 @@ def deleted_orders_in_warehouse(spark: SparkSession, source_dir: str, now: Clock
 
 def customer_switch_orders(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Orders whose last change names another customer than the one kept."""
-    applied = _applied(spark, source_dir, now)
+    applied = applied_changes(_staged(spark, source_dir, now, "customer-switch"))
     last_named = applied.groupBy("order_id").agg(
         F.max_by("customer_id", "seq").alias("last_customer_id")
     )

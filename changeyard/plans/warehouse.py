@@ -63,6 +63,8 @@ def settle(classified: DataFrame) -> DataFrame:
     return classified.select(
         "seq",
         "outcome",
+        "decodable",
+        "operation",
         F.when(set_aside, reject_stage()).alias("stage"),
         F.when(set_aside, reject_reason()).alias("reason"),
         F.when(set_aside, F.col("value")).alias("value"),
