@@ -168,7 +168,7 @@ def bounded_read(
 ) -> DataFrame:
     """At most ``n`` raw orders messages after position ``start``."""
     rows, _next_start = take_bounded(read_topic_table(spark, source_dir), start, n)
-    return rows
+    return rows.select("seq", "topic", "key", "value")
 
 
 def bounded_warehouse_runs(
