@@ -10,20 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeyard.functions.conversions import money_from_double
+from changeyard.functions.order_ids import order_number
 
 # Order status flow: each open status and the one that follows it.
 NEXT_STATUS = {"pending": "processing", "processing": "shipped", "shipped": "delivered"}
 # Order number used when the collection has no order id that parses.
 FIRST_ORDER_NUMBER = 100000
 ORDER_ID_PREFIX = "ORDER-"
-# Digits between the first '-' and the next '-' (or the end) of an order id.
-_ORDER_NUMBER = r"^[^-]*-([0-9]+)(-|$)"
-
-
-def order_number(order_id: Column) -> Column:
-    """Numeric suffix of an order id, or null when it does not parse."""
-    digits = F.regexp_extract(order_id, _ORDER_NUMBER, 1)
-    return F.when(digits != "", digits.try_cast("long"))
 
 
 def next_order_number(orders: DataFrame) -> DataFrame:

@@ -1,22 +1,35 @@
-"""A keyed Parquet table that is replaced by whole versions.
-
-Plain Parquet has no ``MERGE``: an upsert rewrites the table. Each write
-goes to a new folder ``<root>/versions/<n>`` and becomes visible only when a
-commit record is appended to ``<root>/_commits`` after the data is complete.
-Readers resolve the newest committed version, so they see the whole old or
-the whole new table, and a job never overwrites files it is reading.
+"""Parquet tables that are replaced by whole versions, or appended once per key.
+
+Plain Parquet has no ``MERGE``. A :class:`VersionedTable` writes every change
+to a new folder ``<root>/versions/<n>`` and makes it visible only by
+appending a commit record to ``<root>/_commits`` after the data is complete,
+so readers see the whole old or the whole new table and a job never
+overwrites files it is reading.
+
+With a bucket function the table is split into buckets of keys, and a
+commit maps every bucket to the version folder that holds it. A merge then
+reads and rewrites only the buckets its batch touches; untouched buckets
+stay where they are.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT = T.StructType([T.StructField("version", T.LongType())])
+_COMMIT = T.StructType(
+    [
+        T.StructField("bucket", T.LongType()),
+        T.StructField("location", T.LongType()),
+    ]
+)
+_WHOLE = -(1 << 62)  # bucket number of an unbucketed table's single part
 
 
 def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -31,61 +44,116 @@ def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame |
 
 
 class VersionedTable:
-    """A Parquet table at ``root`` with atomic whole-version replacement."""
+    """A Parquet table at ``root`` with atomic version replacement.
+
+    ``bucket_of`` maps the key column to a bucket number; without it the
+    table is one part replaced whole.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, sort_key: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        sort_key: str,
+        bucket_of: Callable[[Column], Column] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.sort_key = sort_key
+        self.bucket_of = bucket_of
         self._version: int | None = None
+        self._map: dict[int, int] | None = None
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/versions/{version:010d}"
+    # -- reading ---------------------------------------------------------------
 
-    def current_version(self) -> int | None:
-        """Newest committed version; this writer's own last commit once it made one."""
-        if self._version is not None:
-            return self._version
+    def _load_map(self) -> None:
+        """Find the newest commit from the file listing and read only its record."""
         commits = _exists(self.spark, f"{self.root}/_commits", _COMMIT)
-        if commits is None:
-            return None
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        versions = [] if commits is None else [
+            int(m.group(1)) for f in commits.inputFiles() if (m := re.search(r"/version=(\d+)/", f))
+        ]
+        if not versions:
+            self._version, self._map = None, {}
+            return
+        latest = max(versions)
+        rows = self.spark.read.schema(_COMMIT).parquet(f"{self.root}/_commits/version={latest}").collect()
+        self._version = latest
+        self._map = {int(r["bucket"]): int(r["location"]) for r in rows if r["bucket"] is not None}
 
-    def current_path(self) -> str | None:
-        version = self.current_version()
-        return None if version is None else self._version_path(version)
+    def current_version(self) -> int | None:
+        """Newest committed version; this writer's own last commit once it made one."""
+        if self._map is None:
+            self._load_map()
+        return self._version
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def read(self) -> DataFrame:
-        """The newest committed version (an empty table before the first)."""
-        path = self.current_path()
-        if path is None:
+    def _part_path(self, bucket: int, location: int) -> str:
+        base = f"{self.root}/versions/{location:010d}"
+        return base if bucket == _WHOLE else f"{base}/_bucket={bucket}"
+
+    def paths(self, buckets: Iterable[int] | None = None) -> list[str]:
+        self.current_version()
+        parts = self._map if buckets is None else {b: self._map[b] for b in buckets if b in self._map}
+        return [self._part_path(b, loc) for b, loc in sorted(parts.items())]
+
+    def current_path(self) -> str | None:
+        """The folder of an unbucketed table's current version."""
+        self.current_version()
+        if _WHOLE in self._map:
+            return self._part_path(_WHOLE, self._map[_WHOLE])
+        return None
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The newest committed version, or only the given buckets of it."""
+        paths = self.paths(buckets)
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    # -- writing ---------------------------------------------------------------
+
+    def bucket_column(self, key: Column | None = None) -> Column:
+        return self.bucket_of(F.col(self.sort_key) if key is None else key).cast("long")
 
-    def commit(self, rows: DataFrame) -> int:
+    def commit(self, rows: DataFrame, replace: bool = True) -> int:
         """Write ``rows`` as the next version and publish it when complete.
 
-        Rows are sorted by the key inside each file so that Parquet min/max
-        statistics let point and range reads by key skip files.
+        Unbucketed: ``rows`` become the whole table. Bucketed: ``rows`` replace
+        the buckets they fall in; with ``replace`` every other bucket is
+        dropped, otherwise kept from the previous version. Each bucket is
+        written by one task as one key-sorted file, so min/max statistics let
+        key reads skip files.
         """
-        current = self.current_version()
-        version = 1 if current is None else current + 1
-        path = self._version_path(version)
-        (
-            rows.select(*self.schema.fieldNames())
-            .sortWithinPartitions(self.sort_key)
-            .write.mode("errorifexists")
-            .parquet(path)
+        self.current_version()
+        version = 1 if self._version is None else self._version + 1
+        base = f"{self.root}/versions/{version:010d}"
+        data = rows.select(*self.schema.fieldNames())
+        if self.bucket_of is None:
+            data.sortWithinPartitions(self.sort_key).write.mode("errorifexists").parquet(base)
+            new_map = {_WHOLE: version}
+        else:
+            (
+                data.withColumn("_bucket", self.bucket_column())
+                .repartition("_bucket")
+                .sortWithinPartitions(self.sort_key)
+                .write.mode("errorifexists")
+                .partitionBy("_bucket")
+                .parquet(base)
+            )
+            written = _exists(self.spark, base, self.schema)
+            files = [] if written is None else written.inputFiles()
+            buckets = {int(m.group(1)) for f in files if (m := re.search(r"/_bucket=(-?\d+)/", f))}
+            new_map = {} if replace else dict(self._map)
+            new_map.update({b: version for b in buckets})
+        records = [(b, loc) for b, loc in sorted(new_map.items())] or [(None, None)]
+        self.spark.createDataFrame(records, _COMMIT).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.root}/_commits/version={version}"
         )
-        self.spark.createDataFrame([(version,)], _COMMIT).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.root}/_commits")
-        self._version = version
+        self._version, self._map = version, {b: loc for b, loc in new_map.items()}
         return version
 
 
@@ -115,18 +183,24 @@ class AppendOnceTable:
     def append(self, rows: DataFrame) -> DataFrame:
         """Append the rows whose key the table lacks; returns the rows written.
 
-        New rows are deduplicated by key and anti-joined on the key column
-        alone against what is stored, so a rerun or a replayed batch writes
-        nothing twice. The rows are materialised once in a staging folder
-        beside the table, so the returned frame does not recompute them.
+        New rows are deduplicated by key and staged once. Stored keys are read
+        only within the staged keys' range, so Parquet statistics skip older
+        files, and anti-joined on the key column alone; a rerun or a replayed
+        batch therefore writes nothing twice.
         """
+        run = f"{self.root}_staging/{uuid.uuid4().hex}"
+        rows.select(*self.schema.fieldNames()).dropDuplicates([self.key]).write.mode(
+            "errorifexists"
+        ).parquet(f"{run}/candidates")
+        fresh = self.spark.read.schema(self.schema).parquet(f"{run}/candidates")
         existing = _exists(self.spark, self.root, self.schema)
-        fresh = rows.select(*self.schema.fieldNames()).dropDuplicates([self.key])
         if existing is not None:
-            fresh = fresh.join(existing.select(self.key), self.key, "left_anti")
-        staging = f"{self.root}_staging/{uuid.uuid4().hex}"
-        fresh.write.mode("errorifexists").parquet(staging)
-        written = self.spark.read.schema(self.schema).parquet(staging)
+            lo, hi = fresh.agg(F.min(self.key), F.max(self.key)).first()
+            if lo is not None:
+                stored = existing.select(self.key).where(F.col(self.key).between(lo, hi))
+                fresh = fresh.join(stored, self.key, "left_anti")
+        fresh.write.mode("errorifexists").parquet(f"{run}/fresh")
+        written = self.spark.read.schema(self.schema).parquet(f"{run}/fresh")
         writer = written.write.mode("append")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeyard.functions.order_ids import order_bucket
 from changeyard.operators.merge import merge_orders
 from changeyard.schemas import QUARANTINE, WAREHOUSE_ORDERS, WAREHOUSE_VISIBLE
 from changeyard.sinks.versioned_table import AppendOnceTable, VersionedTable
@@ -38,7 +41,7 @@ ORDERS_DDL = """
 class Warehouse:
     """Tables of one warehouse under ``location``.
 
-    ``orders`` is replaced by whole versions on each merge; ``quarantine``
+    ``orders`` is versioned by bucket of order number; ``quarantine``
     holds each malformed or rejected message once; ``positions`` records
     the last log position each run applied.
     """
@@ -46,7 +49,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.orders = VersionedTable(spark, f"{self.location}/orders", WAREHOUSE_ORDERS, "order_id")
+        self.orders = VersionedTable(
+            spark, f"{self.location}/orders", WAREHOUSE_ORDERS, "order_id", bucket_of=order_bucket
+        )
         self.quarantine = AppendOnceTable(spark, f"{self.location}/quarantine", QUARANTINE, "seq")
         self.positions = AppendOnceTable(spark, f"{self.location}/positions", POSITIONS, "run")
 
@@ -54,7 +59,9 @@ class Warehouse:
         """Create the database and the orders table when missing; repeatable.
 
         An existing table keeps its rows. With ``database`` and ``table`` the
-        current version is also registered in the session catalog.
+        table's definition (types, lengths, NOT NULL columns) is also declared
+        in the catalog; its rows are read through :meth:`visible`, which
+        resolves the committed version.
         """
         if not self.orders.exists():
             self.orders.commit(self.spark.createDataFrame([], WAREHOUSE_ORDERS))
@@ -63,7 +70,7 @@ class Warehouse:
         if database and table:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({ORDERS_DDL}) "
-                f"USING parquet LOCATION '{self.orders.current_path()}'"
+                f"USING parquet LOCATION '{self.location}/orders/_definition'"
             )
 
     def rows(self) -> DataFrame:
@@ -79,8 +86,19 @@ class Warehouse:
         return self.orders.commit(rows)
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge a compacted batch and publish the result as a new version."""
-        self.orders.commit(merge_orders(self.orders.read(), batch))
+        """Merge a compacted batch and publish the result as a new version.
+
+        The batch is staged once, then only the buckets holding its keys are
+        read, merged and rewritten; every other bucket stays in place. The
+        list of touched buckets is at most one row per bucket.
+        """
+        staged = f"{self.location}/_staging/merge-{uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(staged)
+        batch = self.spark.read.parquet(staged)
+        bucket = self.orders.bucket_column(F.col("order_id"))
+        touched = [int(r[0]) for r in batch.select(bucket).distinct().collect()]
+        if touched:
+            self.orders.commit(merge_orders(self.orders.read(touched), batch), replace=False)
         return self.rows()
 
     def set_aside(self, rejects: DataFrame) -> DataFrame:
