@@ -270,3 +270,47 @@ def recently_processed_orders(
         .where(F.col("processed_at") >= F.lit(since).cast("timestamp_ntz"))
         .select(*WAREHOUSE_VISIBLE)
     )
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Set-aside orders messages per stage and reason, with the seq range each spans.
+
+    Watches junk rates: a producer that starts writing bad payloads shows up
+    as a new reason or a growing count with a recent last_seq.
+    """
+    settled = settle(classified_orders(spark, source_dir, now))
+    return (
+        settled.where(F.col("outcome").isin("malformed", "rejected"))
+        .groupBy("stage", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+        )
+    )
+
+
+def warehouse_freshness(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Orders whose stored row lags the newest applied change in the log.
+
+    One row per order_id with applied changes whose stored row is missing
+    (``stored_last_seq`` null) or older than its newest applied change;
+    ``pending_changes`` counts the applied changes past the stored position.
+    The stored side has one row per order, so the join keeps one row per
+    change before the count combines map-side.
+    """
+    applied = applied_changes(_staged(spark, source_dir, now, "freshness")).select("seq", "order_id")
+    stored = read_table(spark, source_dir, "warehouse_orders").select(
+        "order_id", F.col("_last_seq").alias("stored_last_seq")
+    )
+    joined = applied.join(stored, "order_id", "left")
+    pending = F.col("stored_last_seq").isNull() | (F.col("seq") > F.col("stored_last_seq"))
+    return (
+        joined.groupBy("order_id")
+        .agg(
+            F.first("stored_last_seq").alias("stored_last_seq"),
+            F.max("seq").alias("log_last_seq"),
+            F.sum(pending.cast("long")).alias("pending_changes"),
+        )
+        .where(F.col("pending_changes") > 0)
+    )

@@ -198,11 +198,12 @@ class AppendOnceTable:
             lo, hi = fresh.agg(F.min(self.key), F.max(self.key)).first()
             if lo is not None:
                 stored = existing.select(self.key).where(F.col(self.key).between(lo, hi))
-                fresh = fresh.join(stored, self.key, "left_anti")
-        fresh.write.mode("errorifexists").parquet(f"{run}/fresh")
-        written = self.spark.read.schema(self.schema).parquet(f"{run}/fresh")
-        writer = written.write.mode("append")
+                fresh.join(stored, self.key, "left_anti").write.mode("errorifexists").parquet(
+                    f"{run}/fresh"
+                )
+                fresh = self.spark.read.schema(self.schema).parquet(f"{run}/fresh")
+        writer = fresh.write.mode("append")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.root)
-        return written
+        return fresh

@@ -75,3 +75,29 @@ def stream_folder(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def kafka_topic_stream(
+    spark: SparkSession, bootstrap_servers: str, topics: Sequence[str], starting: str = "earliest"
+) -> DataFrame:
+    """Subscribe to Kafka topics as a stream with the topic-log columns.
+
+    Needs the Spark Kafka connector. ``seq`` is the partition and offset
+    packed into one increasing number per partition (partition in the high
+    bits); the first run starts at ``starting`` and later runs at the
+    offsets in the query's checkpoint.
+    """
+    return (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", starting)
+        .load()
+        .select(
+            (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
+            "topic",
+            "key",
+            "value",
+            F.col("timestamp").cast("timestamp_ntz").alias("ts"),
+        )
+    )

@@ -183,3 +183,30 @@ def test_capture_lag_quantiles_within_rank_bound(spark, odd_dir, applied):
     for r in reports.capture_lag_quantiles(spark, odd_dir).collect():
         ranks = [i + 1 for i, v in enumerate(lags) if abs(v - r["lag_seconds"]) < 1e-6]
         assert ranks and min(abs(k - r["quantile"] * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_quarantine_summary(spark, odd_dir, classified):
+    counts = Counter(r["outcome"] for r in classified if r["outcome"] in ("malformed", "rejected"))
+    rows = reports.quarantine_summary(spark, odd_dir).collect()
+    assert sum(r["messages"] for r in rows if r["stage"] == "write") == counts["rejected"]
+    assert sum(r["messages"] for r in rows if r["stage"] != "write") == counts["malformed"]
+    seqs = {r["seq"] for r in classified if r["outcome"] in ("malformed", "rejected")}
+    assert min(r["first_seq"] for r in rows) == min(seqs) and max(r["last_seq"] for r in rows) == max(seqs)
+
+
+def test_warehouse_freshness(spark, odd_dir, applied):
+    stored = {r["order_id"]: r["_last_seq"] for r in model.load(odd_dir, "warehouse_orders")}
+    per_order: dict = {}
+    for c in applied:
+        per_order.setdefault(c["order_id"], []).append(c["seq"])
+    want = {}
+    for k, seqs in per_order.items():
+        s = stored.get(k)
+        pending = sum(1 for q in seqs if s is None or q > s)
+        if pending:
+            want[k] = (s, max(seqs), pending)
+    got = {
+        r["order_id"]: (r["stored_last_seq"], r["log_last_seq"], r["pending_changes"])
+        for r in reports.warehouse_freshness(spark, odd_dir).collect()
+    }
+    assert got == want
