@@ -15,8 +15,9 @@ _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 # Keep sign, integer digits and at most three fraction digits of a plain number.
 _FIRST_THREE_DECIMALS = r"^\s*([+-]?\d*)(\.\d{0,3})?\d*\s*$"
-# Date, a space or T, time with an optional fraction of one to six digits.
-_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+# Date (years 0001-9999), a space or T, time with an optional fraction of
+# one to six digits.
+_TIMESTAMP_TEXT = r"^(?!0000)\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def money(text: Column) -> Column:

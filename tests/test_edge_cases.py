@@ -65,6 +65,8 @@ MESSAGES = [
     (32, None, "malformed"),
     (33, b'{"operation": "insert", "data": {"order_id": "ORDER-19", "customer_id": "CUSTOMER-1", "amount": 1.287E8, "status": "pending"}}', "rejected"),
     (34, b'{"operation": "insert", "data": {"order_id": "ORDER-20", "customer_id": "CUSTOMER-1", "amount": "5.", "status": "processing                    "}}', "applied"),
+    (35, b'{"operation": "insert", "data": {"order_id": "\\ud800", "customer_id": "CUSTOMER-1"}}', "malformed"),
+    (36, _msg("insert", order_id="ORDER-21", created_at="0000-01-01 00:00:00"), "rejected"),
 ]
 
 CUSTOMERS = [
