@@ -35,3 +35,14 @@ def small_dir() -> str:
 def odd_dir() -> str:
     """A small copy of the tables with nulls, repeated rows and repeated keys."""
     return f"{data_root()}/odd"
+
+
+@pytest.fixture(scope="session")
+def spark_for_properties(spark, small_dir):
+    """Settled messages of the small tables, held in memory for repeated merges."""
+    from changeyard.jobs.common import classified_orders
+    from changeyard.plans.warehouse import settle
+
+    settled = settle(classified_orders(spark, small_dir)).cache()
+    settled.count()
+    return spark, settled
