@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from changeyard.jobs.common import DEFAULT_CLOCK, classified_orders, clock_column, order_messages
 from changeyard.operators import decode as dec
+from changeyard.operators import enrich as enrich_ops
+from changeyard.operators import project as project_ops
 from changeyard.functions.ranking import global_rank
 from changeyard.operators.compact import compact_changes
 from changeyard.operators.merge import merge_orders, stale_batch_keys
@@ -56,9 +58,7 @@ def _object_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def project_orders(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Order fields picked from each kept object payload, with defaults."""
-    from changeyard.operators.project import project_orders as project
-
-    return project(_object_payloads(spark, source_dir), clock_column(now)).select(
+    return project_ops.project_orders(_object_payloads(spark, source_dir), clock_column(now)).select(
         "seq",
         "order_id",
         "customer_id",
@@ -73,11 +73,8 @@ def project_orders(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CL
 
 def conform_types(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Projected amount and time texts converted to warehouse types."""
-    from changeyard.operators.project import conform_types as conform
-    from changeyard.operators.project import project_orders as project
-
-    projected = project(_object_payloads(spark, source_dir), clock_column(now))
-    return conform(projected).select(
+    projected = project_ops.project_orders(_object_payloads(spark, source_dir), clock_column(now))
+    return project_ops.conform_types(projected).select(
         "seq",
         F.col("amount_value").alias("amount"),
         F.col("created_value").alias("order_created_at"),
@@ -87,11 +84,8 @@ def conform_types(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLO
 
 def enrich_orders(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Customer name and tier attached to every projected order change."""
-    from changeyard.operators.enrich import enrich_orders as enrich
-    from changeyard.operators.project import project_orders as project
-
-    projected = project(_object_payloads(spark, source_dir), clock_column(now))
-    enriched = enrich(projected, read_collection(spark, source_dir, "customer_docs"))
+    projected = project_ops.project_orders(_object_payloads(spark, source_dir), clock_column(now))
+    enriched = enrich_ops.enrich_orders(projected, read_collection(spark, source_dir, "customer_docs"))
     return enriched.select("seq", "customer_id", "customer_name", "customer_tier")
 
 

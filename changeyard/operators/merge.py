@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeyard.schemas import INSERT_ONLY, MUTABLE, WAREHOUSE_ORDERS
+from changeyard.schemas import INSERT_ONLY, WAREHOUSE_ORDERS
 
 
 def merge_orders(stored: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
