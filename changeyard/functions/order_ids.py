@@ -12,8 +12,9 @@ _ORDER_NUMBER = r"^[^-]*-([0-9]+)(-|$)"
 # numbers grow with time and changes mostly touch recent orders, so a batch
 # of changes falls into few buckets.
 ORDERS_PER_BUCKET = 1 << 20
-# Order ids without a number are spread over this many hash buckets.
-UNNUMBERED_BUCKETS = 64
+# Order ids without a number are spread over this many hash buckets, enough
+# to keep buckets small even if such ids were a large share of all orders.
+UNNUMBERED_BUCKETS = 4096
 
 
 def order_number(order_id: Column) -> Column:

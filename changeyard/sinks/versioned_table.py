@@ -1,7 +1,7 @@
 """Parquet tables that are replaced by whole versions, or appended once per key.
 
 Plain Parquet has no ``MERGE``. A :class:`VersionedTable` writes every change
-to a new folder ``<root>/versions/<n>`` and makes it visible only by
+to a new folder ``<root>/versions/<n>-<id>`` and makes it visible only by
 appending a commit record to ``<root>/_commits`` after the data is complete,
 so readers see the whole old or the whole new table and a job never
 overwrites files it is reading.
@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A commit record: for every bucket, the version folder that holds it.
 _COMMIT = T.StructType(
     [
         T.StructField("bucket", T.LongType()),
-        T.StructField("location", T.LongType()),
+        T.StructField("location", T.StringType()),
     ]
 )
 _WHOLE = -(1 << 62)  # bucket number of an unbucketed table's single part
@@ -64,7 +65,7 @@ class VersionedTable:
         self.sort_key = sort_key
         self.bucket_of = bucket_of
         self._version: int | None = None
-        self._map: dict[int, int] | None = None
+        self._map: dict[int, str] | None = None
 
     # -- reading ---------------------------------------------------------------
 
@@ -80,7 +81,7 @@ class VersionedTable:
         latest = max(versions)
         rows = self.spark.read.schema(_COMMIT).parquet(f"{self.root}/_commits/version={latest}").collect()
         self._version = latest
-        self._map = {int(r["bucket"]): int(r["location"]) for r in rows if r["bucket"] is not None}
+        self._map = {int(r["bucket"]): r["location"] for r in rows if r["bucket"] is not None}
 
     def current_version(self) -> int | None:
         """Newest committed version; this writer's own last commit once it made one."""
@@ -91,8 +92,8 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def _part_path(self, bucket: int, location: int) -> str:
-        base = f"{self.root}/versions/{location:010d}"
+    def _part_path(self, bucket: int, location: str) -> str:
+        base = f"{self.root}/versions/{location}"
         return base if bucket == _WHOLE else f"{base}/_bucket={bucket}"
 
     def paths(self, buckets: Iterable[int] | None = None) -> list[str]:
@@ -130,11 +131,14 @@ class VersionedTable:
         """
         self.current_version()
         version = 1 if self._version is None else self._version + 1
-        base = f"{self.root}/versions/{version:010d}"
+        # A unique folder per attempt: an attempt that died before its commit
+        # record leaves an unpublished folder that never blocks a retry.
+        location = f"{version:010d}-{uuid.uuid4().hex[:8]}"
+        base = f"{self.root}/versions/{location}"
         data = rows.select(*self.schema.fieldNames())
         if self.bucket_of is None:
             data.sortWithinPartitions(self.sort_key).write.mode("errorifexists").parquet(base)
-            new_map = {_WHOLE: version}
+            new_map = {_WHOLE: location}
         else:
             (
                 data.withColumn("_bucket", self.bucket_column())
@@ -148,12 +152,12 @@ class VersionedTable:
             files = [] if written is None else written.inputFiles()
             buckets = {int(m.group(1)) for f in files if (m := re.search(r"/_bucket=(-?\d+)/", f))}
             new_map = {} if replace else dict(self._map)
-            new_map.update({b: version for b in buckets})
+            new_map.update({b: location for b in buckets})
         records = [(b, loc) for b, loc in sorted(new_map.items())] or [(None, None)]
         self.spark.createDataFrame(records, _COMMIT).coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/_commits/version={version}"
         )
-        self._version, self._map = version, {b: loc for b, loc in new_map.items()}
+        self._version, self._map = version, dict(new_map)
         return version
 
 

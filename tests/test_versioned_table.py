@@ -58,3 +58,16 @@ def test_append_once_skips_known_keys(spark):
     assert sorted(r["seq"] for r in first.collect()) == [1, 2]
     assert [r["seq"] for r in again.collect()] == [3]
     assert sorted(r["seq"] for r in table.read().collect()) == [1, 2, 3]
+
+
+def test_an_unpublished_attempt_is_invisible_and_does_not_block(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "orphan"))
+    wh.load(spark.createDataFrame([_row("ORDER-1", "pending", 1, 1)], WAREHOUSE_ORDERS))
+    # data of a version 2 whose job died before publishing it
+    spark.createDataFrame([_row("ORDER-9", "pending", 9, 9)], WAREHOUSE_ORDERS).write.parquet(
+        f"{wh.location}/orders/versions/0000000002-deadbeef/_bucket=0"
+    )
+    fresh = Warehouse(spark, wh.location)
+    assert [r["order_id"] for r in fresh.rows().collect()] == ["ORDER-1"]
+    fresh.merge(spark.createDataFrame([_row("ORDER-2", "pending", 2, 2)], WAREHOUSE_ORDERS))
+    assert sorted(r["order_id"] for r in Warehouse(spark, wh.location).rows().collect()) == ["ORDER-1", "ORDER-2"]
