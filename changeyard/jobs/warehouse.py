@@ -151,7 +151,7 @@ def apply_messages(
 ) -> None:
     """Classify, quarantine, compact and merge one batch of orders messages."""
     settled = stage_settled(spark, classify_messages(messages, customers, clock_column(now)), staging)
-    warehouse.set_aside(rejects(settled))
+    warehouse.set_aside(rejects(settled), stable=True)
     warehouse.merge(compact_changes(applied_changes(settled)))
 
 

@@ -184,27 +184,30 @@ class AppendOnceTable:
             return self.spark.createDataFrame([], self.schema)
         return existing
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, stable: bool = False) -> DataFrame:
         """Append the rows whose key the table lacks; returns the rows written.
 
-        New rows are deduplicated by key and staged once. Stored keys are read
-        only within the staged keys' range, so Parquet statistics skip older
-        files, and anti-joined on the key column alone; a rerun or a replayed
-        batch therefore writes nothing twice.
+        Stored keys are read only within the new keys' range, so Parquet
+        statistics skip older files, and anti-joined on the key column alone;
+        a rerun or a replayed batch therefore writes nothing twice. Unless
+        ``stable`` (rows already written once, keys unique), the rows are
+        first deduplicated by key and staged, and the written rows are staged
+        again so the returned frame does not change after the append.
         """
         run = f"{self.root}_staging/{uuid.uuid4().hex}"
-        rows.select(*self.schema.fieldNames()).dropDuplicates([self.key]).write.mode(
-            "errorifexists"
-        ).parquet(f"{run}/candidates")
-        fresh = self.spark.read.schema(self.schema).parquet(f"{run}/candidates")
+        fresh = rows.select(*self.schema.fieldNames())
+        if not stable:
+            fresh.dropDuplicates([self.key]).write.mode("errorifexists").parquet(f"{run}/candidates")
+            fresh = self.spark.read.schema(self.schema).parquet(f"{run}/candidates")
         existing = _exists(self.spark, self.root, self.schema)
         if existing is not None:
             lo, hi = fresh.agg(F.min(self.key), F.max(self.key)).first()
-            if lo is not None:
-                stored = existing.select(self.key).where(F.col(self.key).between(lo, hi))
-                fresh.join(stored, self.key, "left_anti").write.mode("errorifexists").parquet(
-                    f"{run}/fresh"
-                )
+            if lo is None:
+                return fresh
+            stored = existing.select(self.key).where(F.col(self.key).between(lo, hi))
+            fresh = fresh.join(stored, self.key, "left_anti")
+            if not stable:
+                fresh.write.mode("errorifexists").parquet(f"{run}/fresh")
                 fresh = self.spark.read.schema(self.schema).parquet(f"{run}/fresh")
         writer = fresh.write.mode("append")
         if self.partition_by:

@@ -101,9 +101,13 @@ class Warehouse:
             self.orders.commit(merge_orders(self.orders.read(touched), batch), replace=False)
         return self.rows()
 
-    def set_aside(self, rejects: DataFrame) -> DataFrame:
-        """Quarantine rejects, each message once across reruns and restarts."""
-        return self.quarantine.append(rejects)
+    def set_aside(self, rejects: DataFrame, stable: bool = False) -> DataFrame:
+        """Quarantine rejects, each message once across reruns and restarts.
+
+        ``stable`` rejects come from an already written copy with one row per
+        seq, so they are appended without staging them again.
+        """
+        return self.quarantine.append(rejects, stable=stable)
 
     def last_position(self) -> int | None:
         row = self.positions.read().agg(F.max("position").alias("p")).first()

@@ -71,3 +71,22 @@ def test_an_unpublished_attempt_is_invisible_and_does_not_block(spark):
     assert [r["order_id"] for r in fresh.rows().collect()] == ["ORDER-1"]
     fresh.merge(spark.createDataFrame([_row("ORDER-2", "pending", 2, 2)], WAREHOUSE_ORDERS))
     assert sorted(r["order_id"] for r in Warehouse(spark, wh.location).rows().collect()) == ["ORDER-1", "ORDER-2"]
+
+
+def test_reapplying_a_batch_changes_nothing(spark, small_dir):
+    from changeyard.jobs.common import DEFAULT_CLOCK, order_messages
+    from changeyard.jobs.warehouse import apply_messages
+    from changeyard.sources.tables import read_collection
+
+    work = new_work_dir(spark, "reapply")
+    wh = Warehouse(spark, work)
+    wh.create()
+    messages = order_messages(spark, small_dir)
+    customers = read_collection(spark, small_dir, "customer_docs")
+    apply_messages(spark, wh, messages, customers, DEFAULT_CLOCK, f"{work}/_s/1")
+    rows = sorted(tuple(r) for r in wh.rows().collect())
+    bad = sorted(r["seq"] for r in wh.quarantine.read().collect())
+    apply_messages(spark, wh, messages, customers, DEFAULT_CLOCK, f"{work}/_s/2")
+    assert sorted(tuple(r) for r in wh.rows().collect()) == rows
+    assert sorted(r["seq"] for r in wh.quarantine.read().collect()) == bad
+    assert len(bad) == len(set(bad)) > 0
