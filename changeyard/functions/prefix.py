@@ -46,3 +46,47 @@ def max_before(
         .withColumn(out, F.greatest(F.col("_inside"), F.col("_before_chunk")))
         .drop("_chunk", "_inside", "_before_chunk")
     )
+
+
+def with_previous(
+    rows: DataFrame,
+    key: str,
+    position: str,
+    tiebreak: str,
+    carry: list[str],
+    out: str,
+    chunks: int = 1024,
+) -> DataFrame:
+    """Add ``out``: the ``carry`` columns of the previous row of the same key.
+
+    Rows of a key are ordered by ``position`` (an integer), then ``tiebreak``.
+    Each key's rows are cut into chunks of ``position`` ranges: inside a chunk
+    the previous row comes from a window over that chunk only, and the first
+    row of a chunk takes the last row of the nearest earlier chunk holding
+    the key, found from one aggregated row per (key, chunk). A hot key thus
+    spreads over up to ``chunks`` tasks. ``out`` is null for a key's first row.
+    """
+    bounds = rows.agg(F.min(position).alias("lo"), F.max(position).alias("hi")).first()
+    fields = F.struct(*[F.col(c) for c in carry])
+    if bounds["lo"] is None:
+        return rows.withColumn(out, F.lit(None).cast(rows.select(fields.alias("s")).schema["s"].dataType))
+    lo, span = int(bounds["lo"]), int(bounds["hi"]) - int(bounds["lo"]) + 1
+    chunked = rows.withColumn(
+        "_chunk",
+        F.floor((F.col(position) - F.lit(lo)).cast("double") * F.lit(chunks) / F.lit(span)).cast("int"),
+    ).withColumn("_fields", fields)
+    inside = F.lag("_fields").over(Window.partitionBy(key, "_chunk").orderBy(position, tiebreak))
+    last_per_chunk = chunked.groupBy(key, "_chunk").agg(
+        F.max_by("_fields", F.struct(position, tiebreak)).alias("_last")
+    )
+    before_chunk = last_per_chunk.select(
+        key,
+        "_chunk",
+        F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk")).alias("_before_chunk"),
+    )
+    return (
+        chunked.withColumn("_inside", inside)
+        .join(before_chunk, [key, "_chunk"], "left")
+        .withColumn(out, F.coalesce(F.col("_inside"), F.col("_before_chunk")))
+        .drop("_chunk", "_fields", "_inside", "_before_chunk")
+    )

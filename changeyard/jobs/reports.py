@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeyard.functions.conversions import timestamp_text
-from changeyard.functions.prefix import max_before
+from changeyard.functions.prefix import max_before, with_previous
 from changeyard.jobs.common import DEFAULT_CLOCK, classified_orders, order_messages
 from changeyard.operators.compact import compact_changes
 from changeyard.operators.decode import is_kept_operation, with_decoded
@@ -314,3 +314,51 @@ def warehouse_freshness(spark: SparkSession, source_dir: str, now: Clock = DEFAU
         )
         .where(F.col("pending_changes") > 0)
     )
+
+
+def order_status_durations(
+    spark: SparkSession,
+    source_dir: str,
+    now: Clock = DEFAULT_CLOCK,
+    quantiles: tuple[float, ...] = (0.5, 0.9),
+) -> DataFrame:
+    """How long orders stay in each status, from consecutive applied changes.
+
+    An order's applied changes with a change time (converted updated_at,
+    else created_at) are ordered by that time, then seq. Each change ends a
+    span in the status of the change before it. One row per status: spans,
+    mean seconds, and approximate quantiles of seconds (sketch with relative
+    rank error 1/10000). The previous change is found within time-range
+    chunks of each order, so a hot order never lands in one task.
+    """
+    applied = applied_changes(_staged(spark, source_dir, now, "status-durations"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    changes = applied.select(
+        "seq",
+        "order_id",
+        "status",
+        F.coalesce("order_updated_at", "order_created_at").alias("changed_at"),
+    ).where(F.col("changed_at").isNotNull())
+    changes = changes.withColumn("_micros", F.timestamp_diff("MICROSECOND", epoch, F.col("changed_at")))
+    paired = with_previous(
+        changes, "order_id", "_micros", "seq", ["status", "changed_at"], "previous"
+    ).where(F.col("previous").isNotNull())
+    spans = paired.select(
+        F.col("previous.status").alias("status"),
+        (
+            F.timestamp_diff("MICROSECOND", F.col("previous.changed_at"), F.col("changed_at")).cast("double")
+            / F.lit(1e6)
+        ).alias("seconds"),
+    )
+    sketch = F.percentile_approx("seconds", list(quantiles), 10000)
+    summary = spans.groupBy("status").agg(
+        F.count(F.lit(1)).alias("spans"),
+        F.avg("seconds").alias("mean_seconds"),
+        sketch.alias("_q"),
+    )
+    return summary.select(
+        "status",
+        "spans",
+        "mean_seconds",
+        *[F.col("_q")[i].alias(f"p{round(q * 100)}_seconds") for i, q in enumerate(quantiles)],
+    )

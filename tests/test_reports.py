@@ -210,3 +210,25 @@ def test_warehouse_freshness(spark, odd_dir, applied):
         for r in reports.warehouse_freshness(spark, odd_dir).collect()
     }
     assert got == want
+
+
+def test_order_status_durations(spark, odd_dir, applied):
+    per_order: dict = {}
+    for c in applied:
+        t = c["order_updated_at"] or c["order_created_at"]
+        if t is not None:
+            per_order.setdefault(c["order_id"], []).append((t, c["seq"], c["status"]))
+    spans: dict = {}
+    for changes in per_order.values():
+        changes.sort()
+        for (t0, _, status), (t1, _, _) in zip(changes, changes[1:]):
+            spans.setdefault(status, []).append((t1 - t0).total_seconds())
+    rows = {r["status"]: r for r in reports.order_status_durations(spark, odd_dir).collect()}
+    assert set(rows) == set(spans)
+    for status, secs in spans.items():
+        r = rows[status]
+        assert r["spans"] == len(secs)
+        assert abs(r["mean_seconds"] - sum(secs) / len(secs)) < 1e-6 * max(1.0, abs(sum(secs) / len(secs)))
+        ordered = sorted(secs)
+        ranks = [i + 1 for i, v in enumerate(ordered) if abs(v - r["p50_seconds"]) < 1e-6]
+        assert ranks and min(abs(k - 0.5 * len(ordered)) for k in ranks) <= 0.01 * len(ordered) + 1
