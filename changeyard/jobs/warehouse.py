@@ -147,12 +147,27 @@ def apply_messages(
     messages: DataFrame,
     customers: DataFrame,
     now: Clock,
-    staging: str,
+    staging: str | None,
 ) -> None:
-    """Classify, quarantine, compact and merge one batch of orders messages."""
-    settled = stage_settled(spark, classify_messages(messages, customers, clock_column(now)), staging)
-    warehouse.set_aside(rejects(settled), stable=True)
-    warehouse.merge(compact_changes(applied_changes(settled)))
+    """Classify, quarantine, compact and merge one batch of orders messages.
+
+    With a ``staging`` folder the settled messages are written once and read
+    back (backfills: the copy cuts the lineage of a large job). Without it
+    they are persisted for the duration of the call (micro-batches: no extra
+    write; a lost executor recomputes from the batch's source files).
+    """
+    classified = classify_messages(messages, customers, clock_column(now))
+    if staging is not None:
+        settled = stage_settled(spark, classified, staging)
+        warehouse.set_aside(rejects(settled), stable=True)
+        warehouse.merge(compact_changes(applied_changes(settled)))
+        return
+    settled = settle(classified).persist()
+    try:
+        warehouse.set_aside(rejects(settled), stable=True)
+        warehouse.merge(compact_changes(applied_changes(settled)), stage=False)
+    finally:
+        settled.unpersist()
 
 
 def warehouse_backfill_into(

@@ -85,20 +85,28 @@ class Warehouse:
         """Replace the table with ``rows`` (warehouse rows with hidden seqs)."""
         return self.orders.commit(rows)
 
-    def merge(self, batch: DataFrame) -> DataFrame:
+    def merge(self, batch: DataFrame, stage: bool = True) -> DataFrame:
         """Merge a compacted batch and publish the result as a new version.
 
-        The batch is staged once, then only the buckets holding its keys are
+        The batch is computed once (written to a staging folder, or persisted
+        when ``stage`` is false), then only the buckets holding its keys are
         read, merged and rewritten; every other bucket stays in place. The
         list of touched buckets is at most one row per bucket.
         """
-        staged = f"{self.location}/_staging/merge-{uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(staged)
-        batch = self.spark.read.parquet(staged)
-        bucket = self.orders.bucket_column(F.col("order_id"))
-        touched = [int(r[0]) for r in batch.select(bucket).distinct().collect()]
-        if touched:
-            self.orders.commit(merge_orders(self.orders.read(touched), batch), replace=False)
+        if stage:
+            staged = f"{self.location}/_staging/merge-{uuid.uuid4().hex}"
+            batch.write.mode("errorifexists").parquet(staged)
+            batch = self.spark.read.parquet(staged)
+        else:
+            batch = batch.persist()
+        try:
+            bucket = self.orders.bucket_column(F.col("order_id"))
+            touched = [int(r[0]) for r in batch.select(bucket).distinct().collect()]
+            if touched:
+                self.orders.commit(merge_orders(self.orders.read(touched), batch), replace=False)
+        finally:
+            if not stage:
+                batch.unpersist()
         return self.rows()
 
     def set_aside(self, rejects: DataFrame, stable: bool = False) -> DataFrame:

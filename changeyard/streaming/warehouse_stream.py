@@ -10,7 +10,6 @@ are always applied.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from changeyard.jobs.common import DEFAULT_CLOCK
 from changeyard.jobs.warehouse import apply_messages
+from changeyard.operators.decode import spread_for_decoding
 from changeyard.plans.warehouse import ORDERS_TOPIC
 from changeyard.sinks.warehouse import Warehouse
 from changeyard.sources.tables import read_collection, stream_folder, stream_topic
@@ -33,15 +33,8 @@ def merge_batch_function(
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        staging = f"{warehouse.location}/_staging/batch-{epoch_id:08d}-{uuid.uuid4().hex[:8]}"
-        apply_messages(
-            spark,
-            warehouse,
-            batch.select("seq", "value"),
-            customers(spark),
-            now,
-            staging,
-        )
+        messages = spread_for_decoding(batch.select("seq", "value"))
+        apply_messages(spark, warehouse, messages, customers(spark), now, None)
 
     return merge_batch
 
