@@ -20,6 +20,22 @@ RECOMMENDED_CONF = {
 }
 
 
+def sized_conf(shuffle_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for a job that shuffles about ``shuffle_bytes``.
+
+    Shuffle partitions are set so each holds about ``partition_bytes``
+    (adaptive execution coalesces the small ones and splits skewed ones),
+    never fewer than two per core; input splits are as large, so a task's
+    working set fits executor memory with room to spill.
+    """
+    partitions = max(2 * total_cores, shuffle_bytes // partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def build_session(
     app_name: str = "changeyard",
     master: str | None = None,
