@@ -184,6 +184,58 @@ SELECT seq, topic, first_seq FROM (
 ) WHERE seq > first_seq
 """
 
+GENERATE_ORDERS_SQL = f"""
+WITH start AS ({NEXT_ORDER_NUMBER_SQL}),
+     intake AS (SELECT DISTINCT * FROM order_intake)
+SELECT intake_id,
+       'ORDER-' || CAST((SELECT next_number FROM start)
+                        + row_number() OVER (ORDER BY created_at, intake_id) - 1 AS VARCHAR) AS order_id,
+       customer_id, amount, status, created_at
+FROM intake
+"""
+
+# A text cut to its VARCHAR limit when only spaces lie beyond it.
+_FIT = "CASE WHEN length({x}) > {n} AND rtrim(substr({x}, {n} + 1), ' ') = '' THEN substr({x}, 1, {n}) ELSE {x} END"
+
+
+def _fit(column: str, limit: int) -> str:
+    return _FIT.format(x=column, n=limit)
+
+
+SNAPSHOT_BOOTSTRAP_SQL = f"""
+WITH fm AS ({FIRST_MATCH_SQL}),
+docs AS (
+  SELECT o._id, o.order_id, o.customer_id, o.status, o.created_at, o.updated_at,
+         CASE WHEN fm._id IS NOT NULL THEN fm.name ELSE 'Unknown' END AS cname,
+         CASE WHEN fm._id IS NOT NULL THEN fm.tier ELSE 'Bronze' END AS ctier,
+         {_CENTS.format(x="o.amount")} AS cents
+  FROM order_docs o LEFT JOIN fm ON fm.customer_id = o.customer_id
+),
+fitted AS (
+  SELECT _id, created_at, updated_at, cents,
+         {_fit("order_id", 50)} AS oid, {_fit("customer_id", 50)} AS cid,
+         {_fit("cname", 255)} AS nm, {_fit("ctier", 20)} AS tr, {_fit("status", 20)} AS st
+  FROM docs
+),
+valid AS (
+  SELECT * FROM fitted
+  WHERE oid IS NOT NULL AND cid IS NOT NULL AND st IS NOT NULL AND cents IS NOT NULL
+    AND length(oid) <= 50 AND length(cid) <= 50 AND length(st) <= 20
+    AND (nm IS NULL OR length(nm) <= 255) AND (tr IS NULL OR length(tr) <= 20)
+),
+ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY oid ORDER BY created_at ASC NULLS FIRST, _id ASC) AS first_rank,
+         row_number() OVER (PARTITION BY oid ORDER BY created_at DESC NULLS LAST, _id DESC) AS last_rank
+  FROM valid
+)
+SELECT f.oid AS order_id, f.cid AS customer_id, l.nm AS customer_name, l.tr AS customer_tier,
+       CAST(l.cents AS DECIMAL(10, 2)) AS amount, l.st AS status,
+       f.created_at AS order_created_at, l.updated_at AS order_updated_at,
+       TIMESTAMP '2025-01-01 00:00:00' AS processed_at, 'insert' AS cdc_operation
+FROM ranked f JOIN ranked l ON f.oid = l.oid AND f.first_rank = 1 AND l.last_rank = 1
+"""
+
 BY_QUERY = {
     "first_match": FIRST_MATCH_SQL,
     "duplicate_order_ids": DUPLICATE_ORDER_IDS_SQL,
@@ -208,4 +260,6 @@ BY_QUERY = {
     "read_topic": READ_TOPIC_SQL,
     "bounded_read": BOUNDED_READ_SQL,
     "dedupe_redeliveries": DEDUPE_REDELIVERIES_SQL,
+    "generate_orders": GENERATE_ORDERS_SQL,
+    "snapshot_bootstrap": SNAPSHOT_BOOTSTRAP_SQL,
 }
