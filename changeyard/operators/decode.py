@@ -18,10 +18,12 @@ def spread_for_decoding(messages: DataFrame) -> DataFrame:
     redistributed round-robin. Inputs that already have enough partitions
     (any large log) are left as they are, so no shuffle is added at scale.
     """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        return messages.repartition(cores)
-    return messages
+    try:
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        splits = messages.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: leave the input as it is
+        return messages
+    return messages.repartition(cores) if splits < cores else messages
 
 
 def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
