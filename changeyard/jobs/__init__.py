@@ -1 +1 @@
-
+"""Runnable jobs: each takes (spark, source_dir) and returns a DataFrame."""

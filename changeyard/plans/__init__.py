@@ -1 +1 @@
-
+"""Composed plans built from the operators."""

@@ -1 +1 @@
-
+"""Tables the jobs write: versioned, append-once, warehouse, topic folder, JDBC."""

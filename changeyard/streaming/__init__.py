@@ -1 +1 @@
-
+"""Structured Streaming jobs: foreachBatch functions and starters."""
