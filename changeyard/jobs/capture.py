@@ -55,9 +55,19 @@ def lookup_post_images(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def capture_into(
-    spark: SparkSession, events: DataFrame, folder: str, now: Clock = DEFAULT_CLOCK
+    spark: SparkSession,
+    events: DataFrame,
+    folder: str,
+    now: Clock = DEFAULT_CLOCK,
+    post_images: DataFrame | None = None,
 ) -> DataFrame:
-    """Publish captured messages of ``events`` to the topic folder; rows written."""
+    """Publish captured messages of ``events`` to the topic folder; rows written.
+
+    ``post_images`` (the current order documents) fills update events for a
+    feed exported without post-images.
+    """
+    if post_images is not None:
+        events = cap.with_post_images(events, post_images)
     return TopicFolder(spark, folder).publish(cap.capture_messages(events, clock_column(now)))
 
 
@@ -110,30 +120,17 @@ def capture_live_changes(
 def snapshot_as_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Insert events for every current order and customer document.
 
-    Documents are written as Extended JSON (``_id`` as ``$oid``, times as
-    ``$date``; null fields left out, as a document store omits them), and
-    every event gets a unique seq.
+    Documents are written as Extended JSON and every event gets a unique seq.
     """
     parts = []
     for coll, table in (("orders", "order_docs"), ("customers", "customer_docs")):
         docs = read_table(spark, source_dir, table)
-        fields = []
-        for field in docs.schema.fields:
-            col = F.col(field.name)
-            if field.name == "_id":
-                col = F.struct(col.alias("$oid"))
-            elif field.dataType.typeName() == "timestamp_ntz":
-                col = F.when(
-                    col.isNotNull(),
-                    F.struct(F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("$date")),
-                )
-            fields.append(col.alias(field.name))
         parts.append(
             docs.select(
                 F.lit("insert").alias("operationType"),
                 F.struct(F.col("_id")).alias("documentKey"),
                 F.struct(F.lit("source").alias("db"), F.lit(coll).alias("coll")).alias("ns"),
-                F.to_json(F.struct(*fields)).alias("fullDocument"),
+                cap.documents_as_extended_json(docs).alias("fullDocument"),
                 F.lit(None)
                 .cast("struct<updatedFields:string,removedFields:array<string>>")
                 .alias("updateDescription"),

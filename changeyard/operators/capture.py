@@ -153,3 +153,41 @@ def lookup_post_images(events: DataFrame, order_docs: DataFrame) -> DataFrame:
         "created_at",
         "updated_at",
     )
+
+
+def documents_as_extended_json(docs: DataFrame) -> Column:
+    """A document row as Extended JSON text: ``_id`` as ``$oid``, times as ``$date``.
+
+    Null fields are left out, as a document store omits them.
+    """
+    fields = []
+    for field in docs.schema.fields:
+        col = F.col(field.name)
+        if field.name == "_id":
+            col = F.struct(col.alias("$oid"))
+        elif field.dataType.typeName() == "timestamp_ntz":
+            col = F.when(
+                col.isNotNull(),
+                F.struct(F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("$date")),
+            )
+        fields.append(col.alias(field.name))
+    return F.to_json(F.struct(*fields))
+
+
+def with_post_images(events: DataFrame, documents: DataFrame, collection: str = "orders") -> DataFrame:
+    """Give update events of ``collection`` the current document as fullDocument.
+
+    For a feed captured without post-images: each update takes the document
+    as it is now in the collection snapshot (possibly newer than the event),
+    or null when the document has since been deleted. Other events are left
+    as they are. The snapshot has one row per ``_id``, so the left join keeps
+    one row per event.
+    """
+    snapshot = documents.select(
+        F.col("_id").alias("_post_id"), documents_as_extended_json(documents).alias("_post_doc")
+    )
+    is_update = (F.col("operationType") == "update") & (F.col("ns.coll") == collection)
+    joined = events.join(snapshot, F.col("documentKey._id") == F.col("_post_id"), "left")
+    return joined.withColumn(
+        "fullDocument", F.when(is_update, F.col("_post_doc")).otherwise(F.col("fullDocument"))
+    ).drop("_post_id", "_post_doc")

@@ -84,3 +84,22 @@ def test_post_images_are_current_documents(spark, odd_dir):
         assert r["found"] == (doc is not None)
         if doc is not None:
             assert (r["order_id"], r["status"], r["updated_at"]) == (doc["order_id"], doc["status"], doc["updated_at"])
+
+
+def test_post_images_fill_update_payloads(spark, odd_dir):
+    from changeyard.operators.capture import envelope_payload, with_post_images
+    from changeyard.sources.tables import read_table
+
+    docs = {d["_id"]: d for d in model.load(odd_dir, "order_docs")}
+    events = jobs.cap.dedupe_change_events(read_table(spark, odd_dir, "change_events"))
+    filled = envelope_payload(with_post_images(events, read_table(spark, odd_dir, "order_docs")))
+    kinds = {r["seq"]: (r["data_kind"], r["data"]) for r in filled.collect()}
+    for seq, e in model.distinct_events(odd_dir).items():
+        if e["operationType"] == "update" and (e["ns"] or {}).get("coll") == "orders":
+            doc = docs.get((e["documentKey"] or {}).get("_id"))
+            kind, data = kinds[seq]
+            if doc is None:
+                assert kind == "null"
+            else:
+                assert kind == "object" and data["_id"] == doc["_id"] and data.get("status") == doc["status"]
+                assert data.get("order_id") == doc["order_id"]
