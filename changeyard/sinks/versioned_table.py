@@ -117,6 +117,18 @@ class VersionedTable:
 
     # -- writing ---------------------------------------------------------------
 
+    def create_empty(self) -> int:
+        """Publish an empty first version (a bucketed table needs no data files)."""
+        if self.bucket_of is None:
+            return self.commit(self.spark.createDataFrame([], self.schema))
+        self.current_version()
+        version = 1 if self._version is None else self._version + 1
+        self.spark.createDataFrame([(None, None)], _COMMIT).coalesce(1).write.mode(
+            "errorifexists"
+        ).parquet(f"{self.root}/_commits/version={version}")
+        self._version, self._map = version, {}
+        return version
+
     def bucket_column(self, key: Column | None = None) -> Column:
         return self.bucket_of(F.col(self.sort_key) if key is None else key).cast("long")
 

@@ -64,7 +64,7 @@ class Warehouse:
         resolves the committed version.
         """
         if not self.orders.exists():
-            self.orders.commit(self.spark.createDataFrame([], WAREHOUSE_ORDERS))
+            self.orders.create_empty()
         if database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         if database and table:
