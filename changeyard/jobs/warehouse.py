@@ -20,7 +20,14 @@ from changeyard.operators import project as project_ops
 from changeyard.operators.compact import compact_changes
 from changeyard.operators.merge import merge_orders, stale_batch_keys
 from changeyard.operators.validate import split_rejects
-from changeyard.plans.warehouse import applied_changes, classify_messages, rejects, settle
+from changeyard.plans.warehouse import (
+    applied_changes,
+    check_messages,
+    classify_messages,
+    project_messages,
+    rejects,
+    settle,
+)
 from changeyard.session import new_work_dir
 from changeyard.sinks.warehouse import Warehouse
 from changeyard.sources.tables import read_collection, read_table
@@ -154,20 +161,29 @@ def apply_messages(
     With a ``staging`` folder the settled messages are written once and read
     back (backfills: the copy cuts the lineage of a large job). Without it
     they are persisted for the duration of the call (micro-batches: no extra
-    write; a lost executor recomputes from the batch's source files).
+    write; a lost executor recomputes from the batch's source files), and
+    only the customers named in the batch are looked up, so a micro-batch
+    does not aggregate the whole customer collection.
     """
-    classified = classify_messages(messages, customers, clock_column(now))
     if staging is not None:
+        classified = classify_messages(messages, customers, clock_column(now))
         settled = stage_settled(spark, classified, staging)
         warehouse.set_aside(rejects(settled), stable=True)
         warehouse.merge(compact_changes(applied_changes(settled)))
         return
-    settled = settle(classified).persist()
+    projected = project_messages(messages, clock_column(now)).persist()
+    needed = customers.join(
+        projected.where(F.col("customer_id").isNotNull()).select("customer_id").distinct(),
+        "customer_id",
+        "left_semi",
+    )
+    settled = settle(check_messages(projected, needed)).persist()
     try:
         warehouse.set_aside(rejects(settled), stable=True)
         warehouse.merge(compact_changes(applied_changes(settled)), stage=False)
     finally:
         settled.unpersist()
+        projected.unpersist()
 
 
 def warehouse_backfill_into(

@@ -40,6 +40,17 @@ CHANGE_COLUMNS = [
 ]
 
 
+def project_messages(messages: DataFrame, now: Column) -> DataFrame:
+    """Every message decoded, with order fields projected and converted."""
+    return conform_types(project_orders(with_decoded(messages), now))
+
+
+def check_messages(projected: DataFrame, customers: DataFrame) -> DataFrame:
+    """Projected messages enriched, checked and given their ``outcome``."""
+    checked = check_constraints(enrich_orders(projected, customers))
+    return checked.withColumn("outcome", outcome())
+
+
 def classify_messages(messages: DataFrame, customers: DataFrame, now: Column) -> DataFrame:
     """Every message with its decoded, projected, enriched and checked values.
 
@@ -47,10 +58,7 @@ def classify_messages(messages: DataFrame, customers: DataFrame, now: Column) ->
     ``customers`` are customer documents as they are now. Adds ``outcome``:
     applied, filtered, empty, malformed or rejected.
     """
-    decoded = with_decoded(messages)
-    projected = conform_types(project_orders(decoded, now))
-    checked = check_constraints(enrich_orders(projected, customers))
-    return checked.withColumn("outcome", outcome())
+    return check_messages(project_messages(messages, now), customers)
 
 
 def settle(classified: DataFrame) -> DataFrame:
