@@ -169,7 +169,8 @@ def apply_messages(
         classified = classify_messages(messages, customers, clock_column(now))
         settled = stage_settled(spark, classified, staging)
         warehouse.set_aside(rejects(settled), stable=True)
-        warehouse.merge(compact_changes(applied_changes(settled)))
+        applied = applied_changes(settled)
+        warehouse.merge(compact_changes(applied), warehouse.touched_buckets(applied))
         return
     projected = project_messages(messages, clock_column(now)).persist()
     needed = customers.join(
@@ -180,7 +181,8 @@ def apply_messages(
     settled = settle(check_messages(projected, needed)).persist()
     try:
         warehouse.set_aside(rejects(settled), stable=True)
-        warehouse.merge(compact_changes(applied_changes(settled)), stage=False)
+        applied = applied_changes(settled)
+        warehouse.merge(compact_changes(applied), warehouse.touched_buckets(applied))
     finally:
         settled.unpersist()
         projected.unpersist()
@@ -275,7 +277,8 @@ def incremental_merge_batches(
     order = range(batches - 1, -1, -1) if latest_first else range(batches)
     for number in order:
         part = ranked.where(F.col("batch") == number).drop("batch")
-        warehouse.merge(compact_changes(applied_changes(part)))
+        applied = applied_changes(part)
+        warehouse.merge(compact_changes(applied), warehouse.touched_buckets(applied))
     return warehouse.rows()
 
 

@@ -85,28 +85,26 @@ class Warehouse:
         """Replace the table with ``rows`` (warehouse rows with hidden seqs)."""
         return self.orders.commit(rows)
 
-    def merge(self, batch: DataFrame, stage: bool = True) -> DataFrame:
+    def touched_buckets(self, changes: DataFrame) -> list[int]:
+        """Buckets holding the order ids of ``changes`` (at most one row per bucket)."""
+        bucket = self.orders.bucket_column(F.col("order_id"))
+        return [int(r[0]) for r in changes.select(bucket).distinct().collect()]
+
+    def merge(self, batch: DataFrame, touched: list[int] | None = None) -> DataFrame:
         """Merge a compacted batch and publish the result as a new version.
 
-        The batch is computed once (written to a staging folder, or persisted
-        when ``stage`` is false), then only the buckets holding its keys are
-        read, merged and rewritten; every other bucket stays in place. The
-        list of touched buckets is at most one row per bucket.
+        Only the buckets holding the batch's keys are read, merged and
+        rewritten; every other bucket stays in place. ``touched`` lists those
+        buckets when the caller knows them (from the changes the batch was
+        compacted from); otherwise the batch is staged once to find them.
         """
-        if stage:
+        if touched is None:
             staged = f"{self.location}/_staging/merge-{uuid.uuid4().hex}"
             batch.write.mode("errorifexists").parquet(staged)
             batch = self.spark.read.parquet(staged)
-        else:
-            batch = batch.persist()
-        try:
-            bucket = self.orders.bucket_column(F.col("order_id"))
-            touched = [int(r[0]) for r in batch.select(bucket).distinct().collect()]
-            if touched:
-                self.orders.commit(merge_orders(self.orders.read(touched), batch), replace=False)
-        finally:
-            if not stage:
-                batch.unpersist()
+            touched = self.touched_buckets(batch)
+        if touched:
+            self.orders.commit(merge_orders(self.orders.read(touched), batch), replace=False)
         return self.rows()
 
     def set_aside(self, rejects: DataFrame, stable: bool = False) -> DataFrame:
