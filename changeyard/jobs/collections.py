@@ -65,7 +65,8 @@ def generate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each document gets consecutive ``ORDER-<n>`` ids and a new 24-hex-digit
     ``_id`` derived from its intake id; a derived id that an existing
-    document already holds is derived again with another salt.
+    document, or another new document, already holds is derived again with
+    another salt.
     """
     work = new_work_dir(spark, "generate-orders")
     store = CollectionStore(spark, f"{work}/collections")
@@ -82,12 +83,15 @@ def generate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
                 F.sha2(F.concat(F.lit(f"intake:{salt}:"), F.col("intake_id").cast("string")), 256), 1, 24
             ),
         )
-        taken = candidates.join(existing, "_id", "left_semi")
-        fresh = candidates.join(existing, "_id", "left_anti")
+        shared = candidates.groupBy("_id").count().where(F.col("count") > 1).select("_id")
+        blocked = existing.unionByName(shared)
+        taken = candidates.join(blocked, "_id", "left_semi")
+        fresh = candidates.join(blocked, "_id", "left_anti")
         assigned = fresh if assigned is None else assigned.unionByName(fresh)
         if taken.limit(1).count() == 0:
             break
         pending = taken.drop("_id")
+        existing = existing.unionByName(fresh.select("_id"))
     assigned.write.parquet(f"{work}/_staging/assigned")
     assigned = spark.read.parquet(f"{work}/_staging/assigned")
     store.append(
