@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeyard.schemas import INSERT_ONLY, WAREHOUSE_ORDERS
+from changeyard.schemas import INSERT_ONLY, MUTABLE, WAREHOUSE_ORDERS
 
 
 def merge_orders(stored: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
@@ -37,6 +37,42 @@ def merge_orders(stored: DataFrame, batch: DataFrame, key: str = "order_id") ->
     return joined.select(*[pick(c) for c in WAREHOUSE_ORDERS.fieldNames()])
 
 
+def merge_orders_clustered(
+    stored: DataFrame, batch: DataFrame, cluster: str, key: str = "order_id"
+) -> DataFrame:
+    """The rule of :func:`merge_orders`, clustered by ``cluster`` in one shuffle.
+
+    Both inputs carry a ``cluster`` column that is a function of the key
+    (the storage bucket). The two sides are stacked, hash-partitioned by
+    ``cluster`` once, and reduced per key: the mutable side is the row with
+    the higher ``(_last_seq, stored)``, the insert-only side the row with the
+    lower ``(_first_seq, batch)``, so ties keep the stored values. Each side
+    has at most one row per key, and the output stays partitioned by
+    ``cluster``, ready for a write partitioned the same way.
+    """
+    columns = WAREHOUSE_ORDERS.fieldNames()
+    stacked = stored.select(*columns, cluster, F.lit(1).alias("_stored")).unionByName(
+        batch.select(*columns, cluster, F.lit(0).alias("_stored"))
+    )
+    last_side = MUTABLE + ["_last_seq"]
+    first_side = INSERT_ONLY + ["_first_seq"]
+    merged = (
+        stacked.repartition(cluster)
+        .groupBy(cluster, key)
+        .agg(
+            F.max_by(F.struct(*last_side), F.struct("_last_seq", "_stored")).alias("_l"),
+            F.min_by(F.struct(*first_side), F.struct("_first_seq", (1 - F.col("_stored")))).alias("_f"),
+        )
+    )
+    return merged.select(
+        *[
+            F.col(key) if c == key else F.col(f"_l.{c}" if c in last_side else f"_f.{c}").alias(c)
+            for c in columns
+        ],
+        cluster,
+    )
+
+
 def stale_batch_keys(stored: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
     """Keys on both sides where the stored row has already passed the batch.
 

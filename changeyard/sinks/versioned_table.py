@@ -132,14 +132,15 @@ class VersionedTable:
     def bucket_column(self, key: Column | None = None) -> Column:
         return self.bucket_of(F.col(self.sort_key) if key is None else key).cast("long")
 
-    def commit(self, rows: DataFrame, replace: bool = True) -> int:
+    def commit(self, rows: DataFrame, replace: bool = True, clustered: bool = False) -> int:
         """Write ``rows`` as the next version and publish it when complete.
 
         Unbucketed: ``rows`` become the whole table. Bucketed: ``rows`` replace
         the buckets they fall in; with ``replace`` every other bucket is
         dropped, otherwise kept from the previous version. Each bucket is
         written by one task as one key-sorted file, so min/max statistics let
-        key reads skip files.
+        key reads skip files. ``clustered`` rows already carry ``_bucket`` and
+        are hash-partitioned by it, so they are written without a shuffle.
         """
         self.current_version()
         version = 1 if self._version is None else self._version + 1
@@ -152,10 +153,12 @@ class VersionedTable:
             data.sortWithinPartitions(self.sort_key).write.mode("errorifexists").parquet(base)
             new_map = {_WHOLE: location}
         else:
+            if clustered:
+                data = rows.select(*self.schema.fieldNames(), "_bucket")
+            else:
+                data = data.withColumn("_bucket", self.bucket_column()).repartition("_bucket")
             (
-                data.withColumn("_bucket", self.bucket_column())
-                .repartition("_bucket")
-                .sortWithinPartitions(self.sort_key)
+                data.sortWithinPartitions("_bucket", self.sort_key)
                 .write.mode("errorifexists")
                 .partitionBy("_bucket")
                 .parquet(base)

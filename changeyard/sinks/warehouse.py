@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeyard.functions.order_ids import order_bucket
-from changeyard.operators.merge import merge_orders
+from changeyard.operators.merge import merge_orders_clustered
 from changeyard.schemas import QUARANTINE, WAREHOUSE_ORDERS, WAREHOUSE_VISIBLE
 from changeyard.sinks.versioned_table import AppendOnceTable, VersionedTable
 
@@ -94,7 +94,8 @@ class Warehouse:
         """Merge a compacted batch and publish the result as a new version.
 
         Only the buckets holding the batch's keys are read, merged and
-        rewritten; every other bucket stays in place. ``touched`` lists those
+        rewritten (one shuffle, by bucket, shared by the merge and the
+        write); every other bucket stays in place. ``touched`` lists those
         buckets when the caller knows them (from the changes the batch was
         compacted from); otherwise the batch is staged once to find them.
         """
@@ -104,7 +105,10 @@ class Warehouse:
             batch = self.spark.read.parquet(staged)
             touched = self.touched_buckets(batch)
         if touched:
-            self.orders.commit(merge_orders(self.orders.read(touched), batch), replace=False)
+            bucket = self.orders.bucket_column(F.col("order_id")).alias("_bucket")
+            stored = self.orders.read(touched).select("*", bucket)
+            merged = merge_orders_clustered(stored, batch.select("*", bucket), "_bucket")
+            self.orders.commit(merged, replace=False, clustered=True)
         return self.rows()
 
     def set_aside(self, rejects: DataFrame, stable: bool = False) -> DataFrame:

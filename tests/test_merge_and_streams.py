@@ -122,3 +122,22 @@ def test_create_warehouse_is_repeatable(spark, small_dir):
     rows = jobs.create_warehouse(spark, small_dir).collect()
     stored = model.load(small_dir, "warehouse_orders")
     assert sorted(tuple(r) for r in rows) == sorted(tuple(s[c] for c in VISIBLE) for s in stored)
+
+
+def test_clustered_merge_equals_the_join_merge(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from changeyard.functions.order_ids import order_bucket
+    from changeyard.jobs.common import classified_orders
+    from changeyard.operators.compact import compact_changes
+    from changeyard.operators.merge import merge_orders, merge_orders_clustered
+    from changeyard.plans.warehouse import applied_changes, settle
+    from changeyard.sources.tables import read_table
+
+    stored = read_table(spark, small_dir, "warehouse_orders")
+    batch = compact_changes(applied_changes(settle(classified_orders(spark, small_dir)))).cache()
+    bucket = order_bucket(F.col("order_id")).alias("_bucket")
+    clustered = merge_orders_clustered(stored.select("*", bucket), batch.select("*", bucket), "_bucket")
+    assert _rows(clustered.drop("_bucket")) == _rows(merge_orders(stored, batch))
+    again = merge_orders_clustered(clustered, batch.select("*", bucket), "_bucket")
+    assert _rows(again.drop("_bucket")) == _rows(clustered.drop("_bucket"))
