@@ -1,4 +1,4 @@
-"""Parquet tables that are replaced by whole versions, or appended once per key.
+"""Parquet tables published by versions (whole or per bucket), or appended once per key.
 
 Plain Parquet has no ``MERGE``. A :class:`VersionedTable` writes every change
 to a new folder ``<root>/versions/<n>-<id>`` and makes it visible only by
