@@ -28,5 +28,5 @@ class CollectionStore:
         return self.table(name).commit(documents)
 
     def append(self, name: str, documents: DataFrame) -> int:
-        """Add documents to the collection as a new version."""
-        return self.table(name).commit(self.read(name).unionByName(documents))
+        """Add documents to the collection; only the new documents are written."""
+        return self.table(name).append(documents)

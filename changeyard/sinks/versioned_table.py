@@ -30,7 +30,6 @@ _COMMIT = T.StructType(
         T.StructField("location", T.StringType()),
     ]
 )
-_WHOLE = -(1 << 62)  # bucket number of an unbucketed table's single part
 
 
 def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -94,7 +93,7 @@ class VersionedTable:
 
     def _part_path(self, bucket: int, location: str) -> str:
         base = f"{self.root}/versions/{location}"
-        return base if bucket == _WHOLE else f"{base}/_bucket={bucket}"
+        return base if self.bucket_of is None else f"{base}/_bucket={bucket}"
 
     def paths(self, buckets: Iterable[int] | None = None) -> list[str]:
         self.current_version()
@@ -102,11 +101,9 @@ class VersionedTable:
         return [self._part_path(b, loc) for b, loc in sorted(parts.items())]
 
     def current_path(self) -> str | None:
-        """The folder of an unbucketed table's current version."""
-        self.current_version()
-        if _WHOLE in self._map:
-            return self._part_path(_WHOLE, self._map[_WHOLE])
-        return None
+        """The folder of an unbucketed table held in a single part."""
+        paths = self.paths()
+        return paths[0] if self.bucket_of is None and len(paths) == 1 else None
 
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         """The newest committed version, or only the given buckets of it."""
@@ -123,11 +120,7 @@ class VersionedTable:
             return self.commit(self.spark.createDataFrame([], self.schema))
         self.current_version()
         version = 1 if self._version is None else self._version + 1
-        self.spark.createDataFrame([(None, None)], _COMMIT).coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(f"{self.root}/_commits/version={version}")
-        self._version, self._map = version, {}
-        return version
+        return self._publish(version, {})
 
     def bucket_column(self, key: Column | None = None) -> Column:
         return self.bucket_of(F.col(self.sort_key) if key is None else key).cast("long")
@@ -151,7 +144,7 @@ class VersionedTable:
         data = rows.select(*self.schema.fieldNames())
         if self.bucket_of is None:
             data.sortWithinPartitions(self.sort_key).write.mode("errorifexists").parquet(base)
-            new_map = {_WHOLE: location}
+            new_map = {0: location}
         else:
             if clustered:
                 data = rows.select(*self.schema.fieldNames(), "_bucket")
@@ -168,6 +161,27 @@ class VersionedTable:
             buckets = {int(m.group(1)) for f in files if (m := re.search(r"/_bucket=(-?\d+)/", f))}
             new_map = {} if replace else dict(self._map)
             new_map.update({b: location for b in buckets})
+        return self._publish(version, new_map)
+
+    def append(self, rows: DataFrame) -> int:
+        """Add ``rows`` to an unbucketed table as a new part of the next version.
+
+        Earlier parts stay where they are, so an append writes only the new
+        rows, not the table.
+        """
+        if self.bucket_of is not None:
+            raise ValueError("append adds parts to unbucketed tables; merge into bucketed ones")
+        self.current_version()
+        version = 1 if self._version is None else self._version + 1
+        location = f"{version:010d}-{uuid.uuid4().hex[:8]}"
+        rows.select(*self.schema.fieldNames()).sortWithinPartitions(self.sort_key).write.mode(
+            "errorifexists"
+        ).parquet(f"{self.root}/versions/{location}")
+        part = max(self._map, default=-1) + 1
+        return self._publish(version, {**self._map, part: location})
+
+    def _publish(self, version: int, new_map: dict[int, str]) -> int:
+        """Append the commit record of ``version``; readers switch to it at once."""
         records = [(b, loc) for b, loc in sorted(new_map.items())] or [(None, None)]
         self.spark.createDataFrame(records, _COMMIT).coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/_commits/version={version}"

@@ -90,3 +90,21 @@ def test_reapplying_a_batch_changes_nothing(spark, small_dir):
     assert sorted(tuple(r) for r in wh.rows().collect()) == rows
     assert sorted(r["seq"] for r in wh.quarantine.read().collect()) == bad
     assert len(bad) == len(set(bad)) > 0
+
+
+def test_appends_add_parts_and_overwrite_replaces_them(spark):
+    from changeyard.schemas import CUSTOMER_DOCS
+    from changeyard.sinks.collections import CollectionStore
+
+    store = CollectionStore(spark, new_work_dir(spark, "store"))
+    def doc(i):
+        return (f"id{i}", f"CUSTOMER-{i}", "Ada", "Gold", T0, None)
+
+    store.overwrite("customers", spark.createDataFrame([doc(1), doc(2)], CUSTOMER_DOCS))
+    store.append("customers", spark.createDataFrame([doc(3)], CUSTOMER_DOCS))
+    assert sorted(r["_id"] for r in store.read("customers").collect()) == ["id1", "id2", "id3"]
+    assert len(store.table("customers").paths()) == 2
+    fresh = CollectionStore(spark, store.root)
+    assert sorted(r["_id"] for r in fresh.read("customers").collect()) == ["id1", "id2", "id3"]
+    fresh.overwrite("customers", spark.createDataFrame([doc(4)], CUSTOMER_DOCS))
+    assert [r["_id"] for r in CollectionStore(spark, store.root).read("customers").collect()] == ["id4"]
