@@ -1,6 +1,6 @@
 """Versioned tables: whole-version reads, bucket-local merges, append-once keys.
 
-The order rows below are made up for the test.
+The order and customer rows below are made up for the test.
 """
 
 from __future__ import annotations
@@ -97,6 +97,7 @@ def test_appends_add_parts_and_overwrite_replaces_them(spark):
     from changeyard.sinks.collections import CollectionStore
 
     store = CollectionStore(spark, new_work_dir(spark, "store"))
+
     def doc(i):
         return (f"id{i}", f"CUSTOMER-{i}", "Ada", "Gold", T0, None)
 
