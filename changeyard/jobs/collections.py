@@ -12,7 +12,7 @@ from changeyard.functions.ranking import global_rank
 from changeyard.jobs.common import DEFAULT_CLOCK, clock_column
 from changeyard.operators import collections as coll
 from changeyard.operators.compact import compact_changes
-from changeyard.operators.decode import is_kept_operation, with_decoded
+from changeyard.operators.decode import is_kept_operation, spread_for_decoding, with_decoded
 from changeyard.operators.enrich import enrich_orders, first_match
 from changeyard.operators.validate import check_constraints
 from changeyard.plans.warehouse import CUSTOMERS_TOPIC
@@ -203,7 +203,8 @@ def customer_dimension_from_changes(spark: SparkSession, source_dir: str) -> Dat
     aggregation that combines map-side, then joined one-to-one with the
     current documents.
     """
-    decoded = with_decoded(read_topic(spark, source_dir, [CUSTOMERS_TOPIC]).select("seq", "value"))
+    messages = read_topic(spark, source_dir, [CUSTOMERS_TOPIC]).select("seq", "value")
+    decoded = with_decoded(spread_for_decoding(messages))
     payload_id = F.element_at(F.col("data"), F.lit("_id"))
     changes = decoded.where(
         F.col("decodable") & is_kept_operation() & (F.col("data_kind") == "object") & payload_id.isNotNull()

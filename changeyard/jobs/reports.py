@@ -14,7 +14,7 @@ from changeyard.functions.conversions import timestamp_text
 from changeyard.functions.prefix import max_before, with_previous
 from changeyard.jobs.common import DEFAULT_CLOCK, classified_orders, order_messages
 from changeyard.operators.compact import compact_changes
-from changeyard.operators.decode import is_kept_operation, with_decoded
+from changeyard.operators.decode import is_kept_operation, spread_for_decoding, with_decoded
 from changeyard.operators.enrich import first_match
 from changeyard.plans.warehouse import applied_changes, settle
 from changeyard.schemas import WAREHOUSE_VISIBLE
@@ -68,7 +68,8 @@ def hot_documents(spark: SparkSession, source_dir: str, top: int = 10) -> DataFr
 
 def change_volume_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages per hour, topic and decoded operation, over all topics."""
-    decoded = with_decoded(read_table(spark, source_dir, "topic_messages").select("topic", "ts", "value"))
+    messages = read_table(spark, source_dir, "topic_messages").select("topic", "ts", "value")
+    decoded = with_decoded(spread_for_decoding(messages))
     return decoded.groupBy(
         F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour"),
         "topic",
