@@ -82,22 +82,34 @@ def kafka_topic_stream(
 ) -> DataFrame:
     """Subscribe to Kafka topics as a stream with the topic-log columns.
 
-    Needs the Spark Kafka connector. ``seq`` is the partition and offset
-    packed into one increasing number per partition (partition in the high
-    bits); the first run starts at ``starting`` and later runs at the
-    offsets in the query's checkpoint.
+    Needs the Spark Kafka connector. The first run starts at ``starting`` and
+    later runs at the offsets in the query's checkpoint.
     """
-    return (
+    records = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting)
         .load()
-        .select(
-            (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
-            "topic",
-            "key",
-            "value",
-            F.col("timestamp").cast("timestamp_ntz").alias("ts"),
-        )
+    )
+    return kafka_records_as_topic_log(records)
+
+
+# Offsets below 2^40 per partition; the partition number goes above them.
+KAFKA_OFFSET_BITS = 40
+
+
+def kafka_records_as_topic_log(records: DataFrame) -> DataFrame:
+    """Kafka records (topic, partition, offset, key, value, timestamp) as a topic log.
+
+    ``seq`` packs partition and offset into one number that increases with
+    arrival inside each partition, which is the order the merge needs when
+    one order's messages share a partition (key them by document id).
+    """
+    return records.select(
+        (F.col("partition").cast("long") * F.lit(1 << KAFKA_OFFSET_BITS) + F.col("offset")).alias("seq"),
+        "topic",
+        "key",
+        "value",
+        F.col("timestamp").cast("timestamp_ntz").alias("ts"),
     )

@@ -99,3 +99,18 @@ def test_enrichment_keeps_one_row_per_change(spark, odd_dir):
     projected = warehouse.project_orders(spark, odd_dir)
     assert enriched.count() == projected.count() == enriched.select("seq").distinct().count()
 
+
+
+def test_kafka_records_map_to_the_topic_log(spark):
+    from datetime import datetime
+
+    from changeyard.sources.tables import kafka_records_as_topic_log
+
+    # made-up broker records
+    records = spark.createDataFrame(
+        [("orders-cdc", 0, 7, None, b"{}", datetime(2024, 1, 1)), ("orders-cdc", 2, 1, b"k", b"{}", datetime(2024, 1, 2))],
+        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp",
+    )
+    rows = kafka_records_as_topic_log(records).orderBy("seq").collect()
+    assert [r["seq"] for r in rows] == [7, 2 * (1 << 40) + 1]
+    assert [r.asDict().keys() for r in rows][0] == {"seq", "topic", "key", "value", "ts"}
