@@ -103,3 +103,20 @@ def test_post_images_fill_update_payloads(spark, odd_dir):
             else:
                 assert kind == "object" and data["_id"] == doc["_id"] and data.get("status") == doc["status"]
                 assert data.get("order_id") == doc["order_id"]
+
+
+def test_capture_stream_publishes_like_the_batch_capture(spark, odd_dir):
+    from changeyard.session import new_work_dir
+    from changeyard.sinks.topic_folder import TopicFolder
+    from changeyard.sources.tables import stream_table
+    from changeyard.streaming.capture import start_capture_stream
+    from changeyard.streaming.warehouse_stream import run_until_done
+
+    work = new_work_dir(spark, "capture-stream")
+    folder = TopicFolder(spark, f"{work}/topics")
+    for _ in range(2):
+        query = start_capture_stream(stream_table(spark, odd_dir, "change_events"), folder, f"{work}/checkpoint")
+        run_until_done(query)
+    got = sorted((r["seq"], r["topic"], bytes(r["value"])) for r in folder.read().collect())
+    want = sorted((r["seq"], r["topic"], bytes(r["value"])) for r in jobs.capture_to_topic(spark, odd_dir).collect())
+    assert got == want
