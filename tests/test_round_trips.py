@@ -114,3 +114,30 @@ def test_kafka_records_map_to_the_topic_log(spark):
     rows = kafka_records_as_topic_log(records).orderBy("seq").collect()
     assert [r["seq"] for r in rows] == [7, 2 * (1 << 40) + 1]
     assert [r.asDict().keys() for r in rows][0] == {"seq", "topic", "key", "value", "ts"}
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.integers(min_value=2, max_value=3), st.randoms(use_true_random=False))
+def test_random_micro_batches_reach_the_backfill(spark, small_dir, parts, rnd):
+    from changeyard.jobs.common import order_messages
+    from changeyard.jobs.warehouse import apply_messages, warehouse_backfill_into
+    from changeyard.sources.tables import read_collection
+
+    salt = rnd.randrange(1 << 30)
+    messages = order_messages(spark, small_dir).withColumn(
+        "_part", F.pmod(F.xxhash64(F.col("seq"), F.lit(salt)), F.lit(parts))
+    )
+    customers = read_collection(spark, small_dir, "customer_docs")
+    work = new_work_dir(spark, "micro")
+    wh = Warehouse(spark, f"{work}/wh")
+    wh.create()
+    order = list(range(parts)) + [rnd.randrange(parts)]
+    rnd.shuffle(order)
+    for i in order:
+        batch = messages.where(F.col("_part") == i).drop("_part")
+        apply_messages(spark, wh, batch, customers, DEFAULT_CLOCK, None)
+    want = warehouse_backfill_into(spark, small_dir, f"{work}/backfill")
+    assert sorted(tuple(r) for r in wh.rows().collect()) == sorted(tuple(r) for r in want.rows().collect())
+    assert sorted(r["seq"] for r in wh.quarantine.read().collect()) == sorted(
+        r["seq"] for r in want.quarantine.read().collect()
+    )
