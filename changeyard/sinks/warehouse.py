@@ -81,6 +81,16 @@ class Warehouse:
         """Stored rows without the hidden seq columns."""
         return self.orders.read().select(*WAREHOUSE_VISIBLE)
 
+    def register_view(self, name: str = "warehouse_orders") -> DataFrame:
+        """Expose the current version's visible rows to SQL as a temporary view.
+
+        The view is fixed to the version current when it is registered;
+        register it again after a merge to see the new version.
+        """
+        rows = self.visible()
+        rows.createOrReplaceTempView(name)
+        return rows
+
     def load(self, rows: DataFrame) -> int:
         """Replace the table with ``rows`` (warehouse rows with hidden seqs)."""
         return self.orders.commit(rows)

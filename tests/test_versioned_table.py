@@ -109,3 +109,13 @@ def test_appends_add_parts_and_overwrite_replaces_them(spark):
     assert sorted(r["_id"] for r in fresh.read("customers").collect()) == ["id1", "id2", "id3"]
     fresh.overwrite("customers", spark.createDataFrame([doc(4)], CUSTOMER_DOCS))
     assert [r["_id"] for r in CollectionStore(spark, store.root).read("customers").collect()] == ["id4"]
+
+
+def test_current_version_as_a_sql_view(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "view"))
+    wh.load(spark.createDataFrame([_row("ORDER-1", "pending", 1, 1)], WAREHOUSE_ORDERS))
+    wh.register_view("orders_now")
+    assert spark.sql("SELECT status FROM orders_now WHERE order_id = 'ORDER-1'").first()["status"] == "pending"
+    wh.merge(spark.createDataFrame([_row("ORDER-1", "shipped", 1, 2)], WAREHOUSE_ORDERS))
+    wh.register_view("orders_now")
+    assert spark.sql("SELECT status FROM orders_now").first()["status"] == "shipped"
