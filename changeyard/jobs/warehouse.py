@@ -173,11 +173,7 @@ def apply_messages(
         warehouse.merge(compact_changes(applied), warehouse.touched_buckets(applied))
         return
     projected = project_messages(messages, clock_column(now)).persist()
-    needed = customers.join(
-        projected.where(F.col("customer_id").isNotNull()).select("customer_id").distinct(),
-        "customer_id",
-        "left_semi",
-    )
+    needed = customers_named_in(projected, customers)
     settled = settle(check_messages(projected, needed)).persist()
     try:
         warehouse.set_aside(rejects(settled), stable=True)
@@ -188,6 +184,27 @@ def apply_messages(
         projected.unpersist()
 
 
+# Up to this many distinct customer ids, a micro-batch filters customers by an
+# explicit id list that Parquet can push into the scan; beyond it, by a join.
+CUSTOMER_ID_LIST_LIMIT = 10000
+
+
+def customers_named_in(
+    changes: DataFrame, customers: DataFrame, limit: int = CUSTOMER_ID_LIST_LIMIT
+) -> DataFrame:
+    """The customer documents whose customer_id occurs in ``changes``.
+
+    The distinct ids are fetched only up to ``limit`` + 1 of them: within the
+    limit they become an ``IN`` filter on the customer scan, otherwise the
+    customers are semi-joined with the ids. Both give the same rows.
+    """
+    ids = changes.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    probe = [r[0] for r in ids.limit(limit + 1).collect()]
+    if len(probe) <= limit:
+        return customers.where(F.col("customer_id").isin(probe))
+    return customers.join(ids, "customer_id", "left_semi").select(*customers.columns)
+
+
 def warehouse_backfill_into(
     spark: SparkSession, source_dir: str, location: str, now: Clock = DEFAULT_CLOCK
 ) -> Warehouse:

@@ -9,6 +9,8 @@ import uuid
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from changeyard.schemas import WAREHOUSE_ORDERS
 from changeyard.session import new_work_dir
 from changeyard.sinks.versioned_table import AppendOnceTable
@@ -119,3 +121,20 @@ def test_current_version_as_a_sql_view(spark):
     wh.merge(spark.createDataFrame([_row("ORDER-1", "shipped", 1, 2)], WAREHOUSE_ORDERS))
     wh.register_view("orders_now")
     assert spark.sql("SELECT status FROM orders_now").first()["status"] == "shipped"
+
+
+@pytest.mark.parametrize("limit", [0, 10000])
+def test_both_customer_filters_give_the_same_rows(spark, small_dir, limit):
+    from changeyard.functions.conversions import clock
+    from changeyard.jobs.common import order_messages
+    from changeyard.jobs.warehouse import customers_named_in
+    from changeyard.plans.warehouse import project_messages
+    from changeyard.sources.tables import read_collection
+
+    changes = order_messages(spark, small_dir)
+    projected = project_messages(changes, clock("2025-01-01 00:00:00")).cache()
+    customers = read_collection(spark, small_dir, "customer_docs")
+    got = sorted(tuple(r) for r in customers_named_in(projected, customers, limit).collect())
+    named = {r["customer_id"] for r in projected.select("customer_id").collect()}
+    want = sorted(tuple(r) for r in customers.collect() if r["customer_id"] in named)
+    assert got == want
