@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,3 +55,18 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes:
             held += size
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every process."""
+    return pd.util.hash_array(np.array(words, object), categorize=False) if words else np.empty(0, np.uint64)
+
+
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every ``width`` consecutive words."""
+    n = max(0, len(hashes) - width + 1)
+    out = np.zeros(n, np.uint64)
+    for k in range(width):
+        out *= np.uint64(0x9E3779B97F4A7C15)
+        out += hashes[k : k + n]
+    return out
