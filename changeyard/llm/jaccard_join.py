@@ -27,6 +27,7 @@ WIDTH = 5
 PERCENT = 80
 LEADER_ROUNDS = 2
 CELL_BITS, SLICES = 20, 64
+SKETCH_BITS = 1024
 _MIX = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -51,24 +52,33 @@ def _node(shingles: np.ndarray) -> int:
     return int(np.sum((shingles ^ (shingles >> np.uint64(29))) * _MIX, dtype=np.uint64).astype(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """One bit per cell of SKETCH_BITS: whether an odd number of the shingles falls there.
+
+    Sketches differ in no more bits than the sets have elements of their own,
+    which bounds the overlap from above.
+    """
+    return np.packbits(np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+
+
 def _profile(docs: DataFrame) -> DataFrame:
-    """``(doc_id, node, n_shingles)`` per document, and per task the counts of hashed columns in slices."""
+    """``(doc_id, node, n_shingles, sketch)`` per document, and per task the counts of hashed columns in slices."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n_shingles", pa.int64()), ("slice", pa.int32()), ("counts", pa.binary())])
+        schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n_shingles", pa.int64()), ("sketch", pa.binary()), ("slice", pa.int32()), ("counts", pa.binary())])
         cells = np.zeros(1 << CELL_BITS, np.int64)
         for batch in chunks(batches):
             sets = shingle_sets(batch["text"].to_pylist())
             cells += np.bincount((np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells))
             none = pa.nulls(len(sets))
             yield pa.record_batch(
-                [batch["doc_id"], pa.array([_node(s) if len(s) else None for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())],
+                [batch["doc_id"], pa.array([_node(s) if len(s) else None for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_sketch, sets), pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())],
                 schema=schema,
             )
         none = pa.nulls(SLICES, pa.int64())
-        yield pa.record_batch([none, none, none, pa.array(range(SLICES), pa.int32()), pa.array([c.tobytes() for c in np.split(cells, SLICES)])], schema=schema)
+        yield pa.record_batch([none, none, none, pa.nulls(SLICES, pa.binary()), pa.array(range(SLICES), pa.int32()), pa.array([c.tobytes() for c in np.split(cells, SLICES)])], schema=schema)
 
-    return docs.mapInArrow(profile, "doc_id long, node long, n_shingles long, slice int, counts binary")
+    return docs.mapInArrow(profile, "doc_id long, node long, n_shingles long, sketch binary, slice int, counts binary")
 
 
 def _column_counts(profile: DataFrame) -> np.ndarray:
@@ -139,29 +149,47 @@ def _shared_columns(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return dealt.groupBy("block").applyInArrow(multiply, "run long, node long, n int").distinct()
 
 
-def _rows(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(node, shingles)`` of the wanted ``(doc_id, node)``."""
+def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The distinct pairs ``(a, b)`` whose sizes and sketches leave room for enough overlap."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            sets = shingle_sets(batch["text"].to_pylist())
-            right = [_node(s) == node for s, node in zip(sets, batch["node"].to_pylist())]
-            values = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-            yield pa.record_batch([batch["node"], values], ["node", "shingles"]).filter(pa.array(right))
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("sketch_a", "sketch_b"))
+            apart = np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
+            room = apart * (100 + PERCENT) <= batch["both"].to_numpy() * (100 - PERCENT)
+            yield batch.select(["a", "b"]).filter(pa.array(room))
+
+    near = PERCENT * F.greatest("n_a", "n_b") <= 100 * F.least("n_a", "n_b")
+    sketches = (
+        pairs.where(near).select("a", "b", (F.col("n_a") + F.col("n_b")).alias("both")).distinct()
+        .join(nodes.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+        .join(nodes.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b")
+    )
+    return sketches.mapInArrow(bound, "a long, b long")
 
-    return docs.join(nodes, "doc_id").select("node", "text").mapInArrow(rows, "node long, shingles array<long>")
 
+def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose full rows overlap enough, as links."""
 
-def _similar(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The pairs ``(a, n_a, b, n_b)`` whose full rows overlap enough, as links."""
-    near = PERCENT * F.greatest("n_a", "n_b") <= 100 * F.least("n_a", "n_b")
-    both = (
-        pairs.where(near).select("a", "b").distinct()
-        .join(rows.select(F.col("node").alias("a"), F.col("shingles").alias("row_a")), "a")
-        .join(rows.select(F.col("node").alias("b"), F.col("shingles").alias("row_b")), "b")
-        .select("a", "b", (F.size("row_a") + F.size("row_b")).alias("both"), F.size(F.array_intersect("row_a", "row_b")).alias("overlap"))
+    def row_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            own = [len(s) > 0 and _node(s) == node for s, node in zip(shingle_sets(batch["text"].to_pylist()), batch["node"].to_pylist())]
+            yield batch.filter(pa.array(own))
+
+    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text_a", 1 << 20):
+            a, b = shingle_sets(batch["text_a"].to_pylist()), shingle_sets(batch["text_b"].to_pylist())
+            both = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)]
+            near = [100 * o >= PERCENT * (len(x) + len(y) - o) for x, y, o in zip(a, b, both)]
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
+    wanted = written(nodes.join(ends, "node").select("doc_id", "node"), "wanted-rows")
+    rows = written(docs.join(wanted, "doc_id").select("node", "text").mapInArrow(row_texts, "node long, text binary"), "row-texts")
+    both = pairs.join(rows.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").join(
+        rows.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"
     )
-    return both.where(100 * F.col("overlap") >= PERCENT * (F.col("both") - F.col("overlap"))).select("a", "b")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(overlap, "a long, b long")
 
 
 def _with_leaders(runs: DataFrame, turn: int) -> DataFrame:
@@ -188,17 +216,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     profile = written(_profile(texts), "shingle-profile")
     counts = _column_counts(profile)
-    profile = profile.where("slice is null").select("doc_id", "node", "n_shingles")
+    profile = profile.where("slice is null")
     runs = written(_shared_columns(texts, counts), "shared-columns")
-    wanted = profile.join(runs.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    rows = written(_rows(texts, wanted), "shingle-rows")
+    shared = profile.join(runs.select("node").distinct(), "node")
+    nodes = written(shared.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch")), "nodes")
 
     same_id = profile.where("node is not null").groupBy("doc_id").agg(F.min("node").alias("b"), F.collect_set("node").alias("a")).where(F.size("a") > 1)
     links = written(same_id.select(F.explode("a").alias("a"), "b"), "links")
     open_runs = runs.withColumn("component", F.col("node"))
     for turn in range(LEADER_ROUNDS + 1):
         pairs = _with_leaders(open_runs, turn) if turn < LEADER_ROUNDS else _each_other(open_runs)
-        links = links.union(written(_similar(pairs, rows), "links"))
+        pairs = written(_possible(pairs, nodes), "pairs")
+        links = links.union(written(_similar(pairs, nodes, texts), "links"))
         groups = connected_components(links)
         placed = runs.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         undecided = placed.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
