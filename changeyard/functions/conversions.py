@@ -17,7 +17,7 @@ _PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 _FIRST_THREE_DECIMALS = r"^\s*([+-]?\d*)(\.\d{0,3})?\d*\s*$"
 # Date (years 0001-9999), a space or T, time with an optional fraction of
 # one to six digits.
-_TIMESTAMP_TEXT = r"^(?!0000)\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_TIMESTAMP_TEXT = r"^(?!0000)\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def money(text: Column) -> Column:
@@ -67,16 +67,14 @@ def clock(now: str | datetime) -> Column:
 
 def capture_text(ts: Column) -> Column:
     """ISO text of a time: `YYYY-MM-DDTHH:MM:SS`, plus `.ffffff` only if non-zero."""
-    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.date_format(ts, "SSSSSS")
-    return F.when(micros == "000000", whole).otherwise(F.concat(whole, F.lit("."), micros))
+    return F.translate(payload_time_text(ts), " ", "T")
 
 
 def payload_time_text(ts: Column) -> Column:
     """Text of a time as documents carry it: `YYYY-MM-DD HH:MM:SS[.ffffff]`."""
-    whole = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    micros = F.date_format(ts, "SSSSSS")
-    return F.when(micros == "000000", whole).otherwise(F.concat(whole, F.lit("."), micros))
+    # The text of a time without zone never passes through the session's time zone.
+    text = ts.cast("timestamp_ntz").cast("string")
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def fit_text(text: Column, limit: int) -> Column:
@@ -86,7 +84,7 @@ def fit_text(text: Column, limit: int) -> Column:
     that :func:`fits` reports it.
     """
     return F.when(
-        (F.length(text) > limit) & F.substring(text, limit + 1, 1 << 30).rlike("^ *$"),
+        (F.length(text) > limit) & F.substring(text, limit + 1, 1 << 30).rlike(r"^ *\z"),
         F.substring(text, 1, limit),
     ).otherwise(text)
 

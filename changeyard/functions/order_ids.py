@@ -6,15 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Digits between the first '-' and the next '-' (or the end) of an order id.
-_ORDER_NUMBER = r"^[^-]*-([0-9]+)(-|$)"
+_ORDER_NUMBER = r"^[^-]*-([0-9]+)(-|\z)"
 
-# Orders numbered n, n+1, ... share a bucket per this many numbers. Order
-# numbers grow with time and changes mostly touch recent orders, so a batch
-# of changes falls into few buckets.
-ORDERS_PER_BUCKET = 1 << 20
-# Order ids without a number are spread over this many hash buckets, enough
-# to keep buckets small even if such ids were a large share of all orders.
-UNNUMBERED_BUCKETS = 4096
+# Storage buckets of a table that names no other number. Give a large table
+# about one per million expected orders.
+DEFAULT_BUCKETS = 16
 
 
 def order_number(order_id: Column) -> Column:
@@ -23,8 +19,6 @@ def order_number(order_id: Column) -> Column:
     return F.when(digits != "", digits.try_cast("long"))
 
 
-def order_bucket(order_id: Column) -> Column:
-    """Storage bucket of an order: its number range, or a hash bucket below zero."""
-    number = order_number(order_id)
-    hashed = F.lit(-1) - F.pmod(F.xxhash64(order_id), F.lit(UNNUMBERED_BUCKETS))
-    return F.when(number.isNotNull(), F.floor(number / F.lit(ORDERS_PER_BUCKET))).otherwise(hashed).cast("long")
+def order_bucket(order_id: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Storage bucket of an order by the hash of its id, so that buckets are of equal size whatever the ids look like."""
+    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("long")

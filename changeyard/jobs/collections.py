@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from changeyard.functions.ranking import global_rank
 from changeyard.jobs.common import DEFAULT_CLOCK, clock_column
 from changeyard.operators import collections as coll
 from changeyard.operators.compact import compact_changes
-from changeyard.operators.decode import is_kept_operation, spread_for_decoding, with_decoded
+from changeyard.operators.decode import is_kept_operation, with_decoded
 from changeyard.operators.enrich import enrich_orders, first_match
 from changeyard.operators.validate import check_constraints
 from changeyard.plans.warehouse import CUSTOMERS_TOPIC
@@ -76,7 +77,7 @@ def generate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     numbered.write.parquet(f"{work}/_staging/numbered")
     pending = spark.read.parquet(f"{work}/_staging/numbered")
     assigned = None
-    for salt in range(8):
+    for salt in count():
         candidates = pending.withColumn(
             "_id",
             F.substring(
@@ -204,7 +205,7 @@ def customer_dimension_from_changes(spark: SparkSession, source_dir: str) -> Dat
     current documents.
     """
     messages = read_topic(spark, source_dir, [CUSTOMERS_TOPIC]).select("seq", "value")
-    decoded = with_decoded(spread_for_decoding(messages))
+    decoded = with_decoded(messages)
     payload_id = F.element_at(F.col("data"), F.lit("_id"))
     changes = decoded.where(
         F.col("decodable") & is_kept_operation() & (F.col("data_kind") == "object") & payload_id.isNotNull()

@@ -14,12 +14,12 @@ from changeyard.functions.conversions import timestamp_text
 from changeyard.functions.prefix import max_before, with_previous
 from changeyard.jobs.common import DEFAULT_CLOCK, classified_orders, order_messages
 from changeyard.operators.compact import compact_changes
-from changeyard.operators.decode import is_kept_operation, spread_for_decoding, with_decoded
+from changeyard.operators.decode import is_kept_operation, with_decoded
 from changeyard.operators.enrich import first_match
 from changeyard.plans.warehouse import applied_changes, settle
 from changeyard.schemas import WAREHOUSE_VISIBLE
 from changeyard.session import new_work_dir
-from changeyard.sources.tables import read_collection, read_table
+from changeyard.sources.tables import read_collection, read_table, table_path
 
 Clock = str | datetime
 
@@ -69,9 +69,9 @@ def hot_documents(spark: SparkSession, source_dir: str, top: int = 10) -> DataFr
 def change_volume_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages per hour, topic and decoded operation, over all topics."""
     messages = read_table(spark, source_dir, "topic_messages").select("topic", "ts", "value")
-    decoded = with_decoded(spread_for_decoding(messages))
+    decoded = with_decoded(messages)
     return decoded.groupBy(
-        F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour"),
+        F.concat(F.substring(F.col("ts").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz").alias("hour"),
         "topic",
         F.when(F.col("decodable"), F.col("operation")).alias("operation"),
     ).agg(F.count(F.lit(1)).alias("messages"))
@@ -363,3 +363,16 @@ def order_status_durations(
         "mean_seconds",
         *[F.col("_q")[i].alias(f"p{round(q * 100)}_seconds") for i, q in enumerate(quantiles)],
     )
+
+
+def topic_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of messages per topic published without a key.
+
+    A broker keeps order only within a partition, and only messages with equal
+    keys are sure to share one. An empty key is a key.
+    """
+    log = spark.read.parquet(table_path(source_dir, "partition_log"))
+    unkeyed = F.count_if(F.col("key").isNull())
+    return log.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"), unkeyed.alias("unkeyed"), (unkeyed / F.count(F.lit(1))).alias("unkeyed_share")
+    )

@@ -7,6 +7,7 @@ session's shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,24 +185,9 @@ def apply_messages(
         projected.unpersist()
 
 
-# Up to this many distinct customer ids, a micro-batch filters customers by an
-# explicit id list that Parquet can push into the scan; beyond it, by a join.
-CUSTOMER_ID_LIST_LIMIT = 10000
-
-
-def customers_named_in(
-    changes: DataFrame, customers: DataFrame, limit: int = CUSTOMER_ID_LIST_LIMIT
-) -> DataFrame:
-    """The customer documents whose customer_id occurs in ``changes``.
-
-    The distinct ids are fetched only up to ``limit`` + 1 of them: within the
-    limit they become an ``IN`` filter on the customer scan, otherwise the
-    customers are semi-joined with the ids. Both give the same rows.
-    """
+def customers_named_in(changes: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer documents whose customer_id occurs in ``changes``."""
     ids = changes.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    probe = [r[0] for r in ids.limit(limit + 1).collect()]
-    if len(probe) <= limit:
-        return customers.where(F.col("customer_id").isin(probe))
     return customers.join(ids, "customer_id", "left_semi").select(*customers.columns)
 
 
@@ -217,7 +203,7 @@ def warehouse_backfill_into(
         order_messages(spark, source_dir),
         read_collection(spark, source_dir, "customer_docs"),
         now,
-        f"{location}/_staging/backfill",
+        f"{location}/_staging/backfill-{uuid.uuid4().hex}",
     )
     return warehouse
 

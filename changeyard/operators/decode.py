@@ -10,22 +10,6 @@ from changeyard.functions.json_text import decode_message_column
 KEPT_OPERATIONS = ("insert", "update")
 
 
-def spread_for_decoding(messages: DataFrame) -> DataFrame:
-    """Spread messages over all cores when the input has fewer splits than that.
-
-    Decoding is CPU work per message. A log stored as a few large files can
-    arrive as fewer partitions than there are cores; only then is it
-    redistributed round-robin. Inputs that already have enough partitions
-    (any large log) are left as they are, so no shuffle is added at scale.
-    """
-    try:
-        cores = messages.sparkSession.sparkContext.defaultParallelism
-        splits = messages.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access: leave the input as it is
-        return messages
-    return messages.repartition(cores) if splits < cores else messages
-
-
 def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the decoded envelope to every message; nothing is dropped.
 

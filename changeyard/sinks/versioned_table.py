@@ -32,7 +32,7 @@ _COMMIT = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def existing_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         df = spark.read.schema(schema).parquet(path)
         df.schema  # resolves the path
@@ -70,7 +70,7 @@ class VersionedTable:
 
     def _load_map(self) -> None:
         """Find the newest commit from the file listing and read only its record."""
-        commits = _exists(self.spark, f"{self.root}/_commits", _COMMIT)
+        commits = existing_table(self.spark, f"{self.root}/_commits", _COMMIT)
         versions = [] if commits is None else [
             int(m.group(1)) for f in commits.inputFiles() if (m := re.search(r"/version=(\d+)/", f))
         ]
@@ -156,7 +156,7 @@ class VersionedTable:
                 .partitionBy("_bucket")
                 .parquet(base)
             )
-            written = _exists(self.spark, base, self.schema)
+            written = existing_table(self.spark, base, self.schema)
             files = [] if written is None else written.inputFiles()
             buckets = {int(m.group(1)) for f in files if (m := re.search(r"/_bucket=(-?\d+)/", f))}
             new_map = {} if replace else dict(self._map)
@@ -208,7 +208,7 @@ class AppendOnceTable:
         self.partition_by = partition_by or []
 
     def read(self) -> DataFrame:
-        existing = _exists(self.spark, self.root, self.schema)
+        existing = existing_table(self.spark, self.root, self.schema)
         if existing is None:
             return self.spark.createDataFrame([], self.schema)
         return existing
@@ -228,7 +228,7 @@ class AppendOnceTable:
         if not stable:
             fresh.dropDuplicates([self.key]).write.mode("errorifexists").parquet(f"{run}/candidates")
             fresh = self.spark.read.schema(self.schema).parquet(f"{run}/candidates")
-        existing = _exists(self.spark, self.root, self.schema)
+        existing = existing_table(self.spark, self.root, self.schema)
         if existing is not None:
             lo, hi = fresh.agg(F.min(self.key), F.max(self.key)).first()
             if lo is None:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeyard.functions.order_ids import order_bucket
+from changeyard.functions.order_ids import DEFAULT_BUCKETS, order_bucket
 from changeyard.operators.merge import merge_orders_clustered
 from changeyard.schemas import QUARANTINE, WAREHOUSE_ORDERS, WAREHOUSE_VISIBLE
-from changeyard.sinks.versioned_table import AppendOnceTable, VersionedTable
+from changeyard.sinks.versioned_table import AppendOnceTable, VersionedTable, existing_table
 
 POSITIONS = T.StructType(
     [
@@ -41,16 +41,24 @@ ORDERS_DDL = """
 class Warehouse:
     """Tables of one warehouse under ``location``.
 
-    ``orders`` is versioned by bucket of order number; ``quarantine``
+    ``orders`` is versioned by hash bucket of the order id; ``quarantine``
     holds each malformed or rejected message once; ``positions`` records
-    the last log position each run applied.
+    the last log position each run applied. A new warehouse gets ``buckets``
+    buckets, one per million expected orders or so; the number is recorded
+    and holds from then on.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.location = location.rstrip("/")
+        recorded = existing_table(spark, f"{self.location}/buckets", "buckets int")
+        if recorded is None:
+            spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{self.location}/buckets")
+        else:
+            buckets = recorded.first()["buckets"]
         self.orders = VersionedTable(
-            spark, f"{self.location}/orders", WAREHOUSE_ORDERS, "order_id", bucket_of=order_bucket
+            spark, f"{self.location}/orders", WAREHOUSE_ORDERS, "order_id",
+            bucket_of=lambda order_id: order_bucket(order_id, buckets),
         )
         self.quarantine = AppendOnceTable(spark, f"{self.location}/quarantine", QUARANTINE, "seq")
         self.positions = AppendOnceTable(spark, f"{self.location}/positions", POSITIONS, "run")

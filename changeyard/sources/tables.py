@@ -36,6 +36,13 @@ def read_topic(
     return read_table(spark, folder, name).where(F.col("topic").isin(list(topics)))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a stored path is a folder; fails if there is nothing."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.getFileStatus(place).isDirectory()
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
@@ -47,7 +54,10 @@ def stream_table(
     The table may be a single Parquet file or a folder of files; either way
     new files are picked up once, in the order the file source lists them.
     Ordering inside the data is carried by ``seq``, never by file order.
+    A table that does not exist is an error, not an empty stream.
     """
+    if _is_folder(spark, table_path(folder, name)):
+        return stream_folder(spark, table_path(folder, name), name, max_files_per_trigger)
     reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from changeyard.jobs.common import DEFAULT_CLOCK
 from changeyard.jobs.warehouse import apply_messages
-from changeyard.operators.decode import spread_for_decoding
 from changeyard.plans.warehouse import ORDERS_TOPIC
 from changeyard.sinks.warehouse import Warehouse
 from changeyard.sources.tables import read_collection, stream_folder, stream_topic
@@ -33,7 +32,7 @@ def merge_batch_function(
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        messages = spread_for_decoding(batch.select("seq", "value"))
+        messages = batch.select("seq", "value")
         apply_messages(spark, warehouse, messages, customers(spark), now, None)
 
     return merge_batch
