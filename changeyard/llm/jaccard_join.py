@@ -26,6 +26,7 @@ from changeyard.llm.text import chunks, documents, window_hashes, word_hashes, w
 WIDTH = 5
 PERCENT = 80
 LEADER_ROUNDS = 2
+BLOCK_NODES = 2048
 CELL_BITS, SLICES = 20, 64
 SKETCH_BITS = 1024
 _MIX = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -199,10 +200,34 @@ def _with_leaders(runs: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("leader.node").alias("b"), F.col("leader.n").alias("n_b"))
 
 
-def _each_other(runs: DataFrame) -> DataFrame:
-    a, b = (runs.select("run", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component"))) for side in "ab")
-    pairs = a.join(b, "run").where("component_a < component_b")
-    return pairs.select(F.col("node_a").alias("a"), "n_a", F.col("node_b").alias("b"), "n_b")
+def _each_other(runs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The distinct pairs of a run, in different components, whose sizes and sketches leave room for enough overlap.
+
+    A run's nodes are cut into blocks of about BLOCK_NODES and each pair of
+    blocks is multiplied in one task, so pairs that fail the bounds never become rows.
+    """
+
+    def multiply(table: pa.Table) -> pa.Table:
+        node, n, component, block = (table[c].to_numpy() for c in ("node", "n", "component", "block"))
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(table), -1)
+        left, right = np.flatnonzero(block == table["low"][0].as_py()), np.flatnonzero(block == table["high"][0].as_py())
+        a, b = [], []
+        for i in left:
+            own = right[component[right] != component[i]]
+            size, other = int(n[i]), n[own].astype(np.int64)
+            own = own[PERCENT * np.maximum(other, size) <= 100 * np.minimum(other, size)]
+            apart = np.bitwise_count(sketch[own] ^ sketch[i]).sum(1, dtype=np.int64)
+            own = own[apart * (100 + PERCENT) <= (n[own].astype(np.int64) + size) * (100 - PERCENT)]
+            a.append(np.full(len(own), node[i]))
+            b.append(node[own])
+        a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (a, b))
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    blocks = runs.groupBy("run").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
+    dealt = runs.join(nodes.select("node", "sketch"), "node").join(blocks, "run").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("run", "node", "n", "component", "sketch", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return dealt.groupBy("run", "low", "high").applyInArrow(multiply, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -225,8 +250,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = written(same_id.select(F.explode("a").alias("a"), "b"), "links")
     open_runs = runs.withColumn("component", F.col("node"))
     for turn in range(LEADER_ROUNDS + 1):
-        pairs = _with_leaders(open_runs, turn) if turn < LEADER_ROUNDS else _each_other(open_runs)
-        pairs = written(_possible(pairs, nodes), "pairs")
+        pairs = _possible(_with_leaders(open_runs, turn), nodes) if turn < LEADER_ROUNDS else _each_other(open_runs, nodes)
+        pairs = written(pairs, "pairs")
         links = links.union(written(_similar(pairs, nodes, texts), "links"))
         groups = connected_components(links)
         placed = runs.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
