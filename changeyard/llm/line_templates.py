@@ -64,23 +64,30 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(split, "doc_id long, at int, line binary")
 
 
-def recurring_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def _keyed(lines: DataFrame) -> DataFrame:
+    """Lines with their own hash and those of their leaf and of the finer branch."""
+    words = F.split(F.col("line").cast("string"), " ")
+    leaf = lambda depth: F.xxhash64(F.size(words), F.array_join(F.slice(words, 1, depth), " "))
+    return lines.withColumns({"key": F.xxhash64("line"), "leaf": leaf(LEADING_WORDS), "branch": leaf(SPLIT_LEADING_WORDS)})
+
+
+def recurring_lines(lines: DataFrame, keyed: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Hashes of the generalised lines whose template occurs in ``min_documents`` documents or more.
 
-    Equal lines are counted before they are filed. A leaf with more than
-    LEAF_LINES different lines is split by further leading words, and by the
-    whole line where these are equal too, so that no leaf outgrows a task.
+    ``keyed`` holds the hashes of all ``lines``; only lines of leaves with
+    enough of them are read as text. Equal lines are counted before they are
+    filed. A leaf with more than LEAF_LINES different lines is split by further
+    leading words; lines of still larger branches count by themselves.
     """
-    text = F.col("line").cast("string")
-    words = F.split(text, " ")
-    leaf = lambda depth: F.xxhash64(F.size(words), F.array_join(F.slice(words, 1, depth), " "))
+    busy = written(keyed.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"), "busy-leaves")
     counted = written(
-        lines.groupBy(F.xxhash64("line").alias("key")).agg(F.count_distinct("doc_id").alias("n"), F.first("line").alias("line"))
-        .select("key", "n", text.alias("text"), leaf(LEADING_WORDS).alias("leaf"), leaf(SPLIT_LEADING_WORDS).alias("branch")),
+        _keyed(lines).join(busy, "leaf").groupBy("key")
+        .agg(F.count_distinct("doc_id").alias("n"), *(F.first(c).alias(c) for c in ("line", "leaf", "branch")))
+        .select("key", "n", F.col("line").cast("string").alias("text"), "leaf", "branch"),
         "distinct-lines",
     )
     found = counted.where(F.col("n") >= min_documents).select("key")
-    for place, finer in (("leaf", "branch"), ("branch", None)):
+    for place in ("leaf", "branch"):
         sizes = counted.groupBy(place).agg(F.count("*").alias("lines"), F.sum("n").alias("all")).where((F.col("lines") > 1) & (F.col("all") >= min_documents))
         fits = counted.join(sizes.where(F.col("lines") <= LEAF_LINES).select(place), place)
 
@@ -102,9 +109,9 @@ def drop_boilerplate(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     are left out.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    lines = written(_lines(texts.withColumn("text", F.col("text").cast("binary"))).select("doc_id", "at", "line"), "lines")
-    keyed = lines.select("doc_id", "at", F.xxhash64("line").alias("key"))
-    drops = keyed.join(recurring_lines(lines, min_documents), "key").groupBy("doc_id").agg(F.collect_set("at").alias("drop"))
+    lines = _lines(texts.withColumn("text", F.col("text").cast("binary")))
+    keyed = written(_keyed(lines).drop("line"), "line-keys")
+    drops = keyed.join(recurring_lines(lines, keyed, min_documents), "key").groupBy("doc_id").agg(F.collect_set("at").alias("drop"))
     split = texts.join(drops, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
     at = F.coalesce("drop", F.array().cast("array<int>"))
     return split.select(
