@@ -74,12 +74,13 @@ def train(docs: list[tuple[bytes | None, int]]) -> SentenceModel:
     model = SentenceModel(np.zeros(1 << FEATURE_BITS), -9.0)
     if not labels.any():
         return model
-    per_doc = [[s.split() for s in sentences(t)] for t, _ in docs]
-    feature = word_features([w for doc in per_doc for s in doc for w in s]).ravel()
-    sentence = np.repeat(np.arange(sum(map(len, per_doc))), [3 * len(s) for doc in per_doc for s in doc])
-    doc = np.repeat(np.arange(len(docs)), [len(d) for d in per_doc])
-    in_doc = np.unique((doc[sentence] << FEATURE_BITS) + feature)
-    toxic, clean = (np.bincount(in_doc & ((1 << FEATURE_BITS) - 1), labels[in_doc >> FEATURE_BITS] == y, 1 << FEATURE_BITS) for y in (1, 0))
+    features, places, ends, toxic, clean = [], [], 0, *np.zeros((2, 1 << FEATURE_BITS))
+    for i, (text, label) in enumerate(docs):
+        split = [s.split() for s in sentences(text)]
+        features.append(word_features([w for s in split for w in s]).ravel())
+        places.append(np.repeat(np.arange(ends, ends + len(split), dtype=np.int32), [3 * len(s) for s in split]))
+        ends += len(split)
+        (toxic if label else clean)[np.unique(features[i])] += 1
     rate = (toxic + 0.1) / labels.sum() / ((clean + 1) / max(1, (1 - labels).sum()))
     kept = np.argsort(-np.where(toxic >= 3, np.log(rate) * np.sqrt(toxic), -1.0))[:FEATURES_KEPT]
     kept = kept[(toxic[kept] >= 3) & (rate[kept] > 3)]
@@ -87,10 +88,11 @@ def train(docs: list[tuple[bytes | None, int]]) -> SentenceModel:
         return model
     place = np.full(1 << FEATURE_BITS, -1)
     place[kept] = np.arange(len(kept))
-    use = place[feature] >= 0
-    pairs = np.unique(sentence[use] * len(kept) + place[feature[use]])
+    used = [place[f] >= 0 for f in features]
+    doc_of = np.repeat(np.arange(len(docs)), [len(np.unique(p[u])) for p, u in zip(places, used)])
+    pairs = np.unique(np.concatenate([p[u].astype(np.int64) * len(kept) + place[f[u]] for f, p, u in zip(features, places, used)]))
     rows, sentence = np.unique(pairs // len(kept), return_inverse=True)
-    doc, feature = doc[rows], pairs % len(kept)
+    doc, feature = doc_of, pairs % len(kept)
     weights, speed = np.zeros(len(kept)), np.full(len(kept), 1e-6)
     for _ in range(ROUNDS):
         p = 1 / (1 + np.exp(-np.clip(model.bias + np.bincount(sentence, weights[feature], len(rows)), -30, 30)))
