@@ -58,8 +58,10 @@ def timestamp_text(text: Column) -> Column:
     )
 
 
-def clock(now: str | datetime) -> Column:
-    """A fixed processing clock as a TIMESTAMP_NTZ literal, independent of time zone."""
+def clock(now: str | datetime | None) -> Column:
+    """The processing time in UTC: fixed, or for None the time when the query or micro-batch runs."""
+    if now is None:
+        return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     if isinstance(now, datetime):
         now = now.isoformat(sep=" ")
     return F.lit(str(now)).cast("timestamp_ntz")

@@ -2,34 +2,35 @@
 
 A window ``partitionBy(key).orderBy(seq)`` puts every row of a key in one
 task; when one order carries a large share of the log, that task is the
-whole job. Here each key's rows are cut into chunks of consecutive seq
-ranges: the maximum of every earlier chunk comes from a small per-chunk
+whole job. Here the rows are cut at quantiles of their order into chunks of about
+equal size, so outlying values never gather rows in one chunk: the maximum of every earlier chunk comes from a small per-chunk
 aggregate, and only the rows of one chunk are ordered together.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def in_chunks(rows: DataFrame, order: str, chunks: int) -> DataFrame:
+    """Add ``_chunk``: consecutive ranges of ``order``, each holding about equally many rows."""
+    shares = [i / chunks for i in range(chunks)]
+    cuts = rows.agg(F.percentile_approx(order, shares, 10 * chunks).alias("cuts")).first()["cuts"] or [0]
+    splits = [-float("inf"), *sorted(set(map(float, cuts))), float("inf")]
+    return Bucketizer(splits=splits, inputCol=order, outputCol="_chunk").transform(rows)
+
+
 def max_before(
     rows: DataFrame, key: str, order: str, value: str, out: str, chunks: int = 1024
 ) -> DataFrame:
     """Add ``out``: the maximum ``value`` among rows of the same key with lower ``order``.
 
-    ``order`` is a unique integer column. Rows are chunked by
-    ``(order - min) * chunks / span``, so a hot key splits into up to
+    ``order`` is a unique integer column. A hot key splits into up to
     ``chunks`` pieces processed by different tasks.
     """
-    bounds = rows.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    if bounds["lo"] is None:
-        return rows.withColumn(out, F.lit(None).cast(rows.schema[value].dataType))
-    lo, span = int(bounds["lo"]), int(bounds["hi"]) - int(bounds["lo"]) + 1
-    chunked = rows.withColumn(
-        "_chunk",
-        F.floor((F.col(order) - F.lit(lo)).cast("double") * F.lit(chunks) / F.lit(span)).cast("int"),
-    )
+    chunked = in_chunks(rows, order, chunks)
     per_chunk = chunked.groupBy(key, "_chunk").agg(F.max(value).alias("_chunk_max"))
     earlier = per_chunk.withColumn(
         "_before_chunk",
@@ -66,15 +67,7 @@ def with_previous(
     the key, found from one aggregated row per (key, chunk). A hot key thus
     spreads over up to ``chunks`` tasks. ``out`` is null for a key's first row.
     """
-    bounds = rows.agg(F.min(position).alias("lo"), F.max(position).alias("hi")).first()
-    fields = F.struct(*[F.col(c) for c in carry])
-    if bounds["lo"] is None:
-        return rows.withColumn(out, F.lit(None).cast(rows.select(fields.alias("s")).schema["s"].dataType))
-    lo, span = int(bounds["lo"]), int(bounds["hi"]) - int(bounds["lo"]) + 1
-    chunked = rows.withColumn(
-        "_chunk",
-        F.floor((F.col(position) - F.lit(lo)).cast("double") * F.lit(chunks) / F.lit(span)).cast("int"),
-    ).withColumn("_fields", fields)
+    chunked = in_chunks(rows, position, chunks).withColumn("_fields", F.struct(*[F.col(c) for c in carry]))
     inside = F.lag("_fields").over(Window.partitionBy(key, "_chunk").orderBy(position, tiebreak))
     last_per_chunk = chunked.groupBy(key, "_chunk").agg(
         F.max_by("_fields", F.struct(position, tiebreak)).alias("_last")

@@ -164,16 +164,14 @@ def payload_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedupe_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages whose bytes repeat an earlier message of the same topic.
 
-    Messages are grouped by a SHA-256 digest of their bytes, so the shuffle
-    carries 32 bytes per message instead of the message, and the grouping
-    combines map-side even when one value repeats millions of times. Only
-    groups with repeats are joined back, and each candidate is confirmed
-    byte for byte against the first holder of its digest.
+    A SHA-256 digest stands for the bytes, so shuffles carry a digest per
+    message and never the message, and the grouping combines map-side even
+    when one value repeats millions of times.
     """
     messages = (
         read_table(spark, source_dir, "topic_messages")
         .where(F.col("value").isNotNull() & (F.length("value") > 0))
-        .select("seq", "topic", "value", F.sha2(F.col("value"), 256).alias("digest"))
+        .select("seq", "topic", F.sha2(F.col("value"), 256).alias("digest"))
     )
     repeated = (
         messages.groupBy("topic", "digest")
@@ -181,13 +179,8 @@ def dedupe_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("holders") > 1)
         .drop("holders")
     )
-    candidates = messages.join(repeated, ["topic", "digest"]).where(F.col("seq") > F.col("first_seq"))
-    firsts = messages.select(F.col("seq").alias("first_seq"), F.col("value").alias("first_value"))
-    return (
-        candidates.join(firsts, "first_seq")
-        .where(F.col("value") == F.col("first_value"))
-        .select("seq", "topic", "first_seq")
-    )
+    again = messages.join(repeated, ["topic", "digest"]).where(F.col("seq") > F.col("first_seq"))
+    return again.select("seq", "topic", "first_seq")
 
 
 def shared_order_ids(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -> DataFrame:
@@ -326,8 +319,9 @@ def order_status_durations(
     """How long orders stay in each status, from consecutive applied changes.
 
     An order's applied changes with a change time (converted updated_at,
-    else created_at) are ordered by that time, then seq. Each change ends a
-    span in the status of the change before it. One row per status: spans,
+    else created_at) are ordered by that time, then seq. A stay begins with
+    the first of consecutive changes of equal status and ends with the next
+    change to another one; the last stay is still open and not counted. One row per status: spans,
     mean seconds, and approximate quantiles of seconds (sketch with relative
     rank error 1/10000). The previous change is found within time-range
     chunks of each order, so a hot order never lands in one task.
@@ -341,8 +335,12 @@ def order_status_durations(
         F.coalesce("order_updated_at", "order_created_at").alias("changed_at"),
     ).where(F.col("changed_at").isNotNull())
     changes = changes.withColumn("_micros", F.timestamp_diff("MICROSECOND", epoch, F.col("changed_at")))
+    before = with_previous(changes, "order_id", "_micros", "seq", ["status"], "before")
+    entered = F.col("before").isNull() | ~F.col("before.status").eqNullSafe(F.col("status"))
+    folder = new_work_dir(spark, "status-entries")
+    before.where(entered).drop("before").write.mode("errorifexists").parquet(folder)
     paired = with_previous(
-        changes, "order_id", "_micros", "seq", ["status", "changed_at"], "previous"
+        spark.read.parquet(folder), "order_id", "_micros", "seq", ["status", "changed_at"], "previous"
     ).where(F.col("previous").isNotNull())
     spans = paired.select(
         F.col("previous.status").alias("status"),

@@ -150,7 +150,7 @@ def backfill_then_stream(
         now,
         f"{work}/warehouse/_staging/backfill",
     )
-    warehouse.record_position(0, cut)
+    warehouse.record_position(cut)
     start = warehouse.last_position()
     query = start_warehouse_stream(
         topic_stream(spark, source_dir, after_seq=start),
@@ -202,6 +202,6 @@ def bounded_warehouse_runs(
             now,
             f"{work}/warehouse/_staging/run-{run}",
         )
-        warehouse.record_position(run, next_start)
+        warehouse.record_position(next_start)
     return warehouse.visible()
 

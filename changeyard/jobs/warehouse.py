@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeyard.functions.conversions import clock
 from changeyard.functions.ranking import global_rank
 from changeyard.jobs.common import DEFAULT_CLOCK, classified_orders, clock_column, order_messages
 from changeyard.operators import decode as dec
@@ -154,7 +155,7 @@ def apply_messages(
     warehouse: Warehouse,
     messages: DataFrame,
     customers: DataFrame,
-    now: Clock,
+    now: Clock | None,
     staging: str | None,
 ) -> None:
     """Classify, quarantine, compact and merge one batch of orders messages.
@@ -167,13 +168,13 @@ def apply_messages(
     does not aggregate the whole customer collection.
     """
     if staging is not None:
-        classified = classify_messages(messages, customers, clock_column(now))
+        classified = classify_messages(messages, customers, clock(now))
         settled = stage_settled(spark, classified, staging)
         warehouse.set_aside(rejects(settled), stable=True)
         applied = applied_changes(settled)
         warehouse.merge(compact_changes(applied), warehouse.touched_buckets(applied))
         return
-    projected = project_messages(messages, clock_column(now)).persist()
+    projected = project_messages(messages, clock(now)).persist()
     needed = customers_named_in(projected, customers)
     settled = settle(check_messages(projected, needed)).persist()
     try:

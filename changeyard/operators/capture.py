@@ -105,20 +105,24 @@ def encode_messages(events: DataFrame, now: Column) -> DataFrame:
     return (
         payload.withColumn("_header", header)
         .withColumn("value", F.encode(body, "UTF-8"))
-        .select("seq", "value", "ns")
+        .select("seq", "value", "ns", "documentKey")
     )
 
 
-def capture_messages(events: DataFrame, now: Column) -> DataFrame:
-    """Topic messages of distinct events of watched collections, without a key."""
-    encoded = encode_messages(dedupe_change_events(events), now)
+def capture_messages(events: DataFrame, now: Column, live: bool = False) -> DataFrame:
+    """Topic messages of distinct events of watched collections.
+
+    Exported events are told apart by ``seq`` and published without a key. A
+    ``live`` change stream has no ``seq`` and delivers an event again only
+    after a restart, so none is dropped; its messages carry the document id as
+    key, so that one partition keeps all changes of a document in order.
+    """
+    watched = events.where(topic_of(F.col("ns.coll")).isNotNull())
+    encoded = encode_messages(watched if live else dedupe_change_events(watched), now)
+    key = F.col("documentKey._id") if live else F.lit(None)
     return encoded.select(
-        "seq",
-        topic_of(F.col("ns.coll")).alias("topic"),
-        F.lit(None).cast("binary").alias("key"),
-        "value",
-        now.alias("ts"),
-    ).where(F.col("topic").isNotNull())
+        "seq", topic_of(F.col("ns.coll")).alias("topic"), key.cast("binary").alias("key"), "value", now.alias("ts")
+    )
 
 
 def lookup_post_images(events: DataFrame, order_docs: DataFrame) -> DataFrame:

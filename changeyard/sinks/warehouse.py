@@ -141,5 +141,7 @@ class Warehouse:
         row = self.positions.read().agg(F.max("position").alias("p")).first()
         return None if row is None or row["p"] is None else int(row["p"])
 
-    def record_position(self, run: int, position: int) -> None:
-        self.positions.append(self.spark.createDataFrame([(run, position)], POSITIONS))
+    def record_position(self, position: int) -> None:
+        """Record where a run stopped; runs are numbered on across processes."""
+        last = self.positions.read().agg(F.max("run").alias("run")).first()["run"]
+        self.positions.append(self.spark.createDataFrame([(0 if last is None else last + 1, position)], POSITIONS))

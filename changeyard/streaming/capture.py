@@ -6,16 +6,14 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changeyard.functions.conversions import clock
-from changeyard.jobs.common import DEFAULT_CLOCK
 from changeyard.operators.capture import capture_messages
 from changeyard.sinks.topic_folder import TopicFolder
 
 
 def publish_batch_function(
-    folder: TopicFolder, now: str | datetime = DEFAULT_CLOCK
+    folder: TopicFolder, now: str | datetime | None = None
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function: encode, route and publish new seqs only.
 
@@ -34,7 +32,7 @@ def start_capture_stream(
     events: DataFrame,
     folder: TopicFolder,
     checkpoint: str,
-    now: str | datetime = DEFAULT_CLOCK,
+    now: str | datetime | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ):
@@ -78,7 +76,7 @@ def live_change_stream(
         .schema(CHANGE_EVENTS)
         .load()
     )
-    messages = capture_messages(events, F.localtimestamp())
+    messages = capture_messages(events, clock(None), live=True)
     writer = messages.writeStream.option(
         "checkpointLocation", checkpoint or new_work_dir(spark, "capture-checkpoint")
     )

@@ -16,7 +16,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeyard.jobs.common import DEFAULT_CLOCK
 from changeyard.jobs.warehouse import apply_messages
 from changeyard.plans.warehouse import ORDERS_TOPIC
 from changeyard.sinks.warehouse import Warehouse
@@ -26,7 +25,7 @@ from changeyard.sources.tables import read_collection, stream_folder, stream_top
 def merge_batch_function(
     warehouse: Warehouse,
     customers: Callable[[SparkSession], DataFrame],
-    now: str | datetime = DEFAULT_CLOCK,
+    now: str | datetime | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function: classify, quarantine, compact, merge."""
 
@@ -43,7 +42,7 @@ def start_warehouse_stream(
     warehouse: Warehouse,
     customers: Callable[[SparkSession], DataFrame],
     checkpoint: str,
-    now: str | datetime = DEFAULT_CLOCK,
+    now: str | datetime | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
     merge_batch: Callable[[DataFrame, int], None] | None = None,
@@ -51,7 +50,8 @@ def start_warehouse_stream(
     """Start the streaming merge of ``messages`` into ``warehouse``.
 
     With ``available_now`` the query processes what is there and stops;
-    otherwise it runs on a ``processing_time`` trigger.
+    otherwise it runs on a ``processing_time`` trigger. ``now`` fixes the
+    processing time of all rows; by default it is when their batch runs.
     """
     warehouse.create()
     fn = merge_batch or merge_batch_function(warehouse, customers, now)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
+from changeyard.functions.conversions import clock
 from changeyard.jobs import capture as jobs
+from changeyard.jobs.common import DEFAULT_CLOCK
 from tests import model
 
 
@@ -115,8 +117,23 @@ def test_capture_stream_publishes_like_the_batch_capture(spark, odd_dir):
     work = new_work_dir(spark, "capture-stream")
     folder = TopicFolder(spark, f"{work}/topics")
     for _ in range(2):
-        query = start_capture_stream(stream_table(spark, odd_dir, "change_events"), folder, f"{work}/checkpoint")
+        query = start_capture_stream(stream_table(spark, odd_dir, "change_events"), folder, f"{work}/checkpoint", DEFAULT_CLOCK)
         run_until_done(query)
     got = sorted((r["seq"], r["topic"], bytes(r["value"])) for r in folder.read().collect())
     want = sorted((r["seq"], r["topic"], bytes(r["value"])) for r in jobs.capture_to_topic(spark, odd_dir).collect())
     assert got == want
+
+
+def test_live_events_without_a_position_all_survive(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from changeyard.sources.tables import read_table
+
+    exported = jobs.cap.dedupe_change_events(read_table(spark, odd_dir, "change_events"))
+    live = exported.withColumn("seq", F.lit(None).cast("long"))
+    rows = jobs.cap.capture_messages(live, clock(None), live=True).collect()
+    watched = [e for e in model.distinct_events(odd_dir).values() if model.topic_of(e)]
+    assert len(rows) == len(watched)
+    for r in rows:
+        document_id = json.loads(bytes(r["value"]))["document_id"]
+        assert (bytes(r["key"]).decode() if r["key"] else "") == document_id

@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from changeyard.functions.prefix import max_before, with_previous
+from changeyard.functions.prefix import in_chunks, max_before, with_previous
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +50,8 @@ def test_with_previous(spark, rows, chunks):
         for r in with_previous(df, "key", "pos", "seq", ["value", "seq"], "prev", chunks=chunks).collect()
     }
     assert got == want
+
+
+def test_chunks_hold_equal_shares_despite_an_outlier(spark):
+    rows = spark.range(1000).selectExpr("if(id = 999, 1000000000000L, id) as pos")
+    assert max(r["count"] for r in in_chunks(rows, "pos", 10).groupBy("_chunk").count().collect()) <= 110

@@ -220,8 +220,9 @@ def test_order_status_durations(spark, odd_dir, applied):
             per_order.setdefault(c["order_id"], []).append((t, c["seq"], c["status"]))
     spans: dict = {}
     for changes in per_order.values():
-        changes.sort()
-        for (t0, _, status), (t1, _, _) in zip(changes, changes[1:]):
+        changes.sort(key=lambda c: c[:2])
+        entered = [c for i, c in enumerate(changes) if i == 0 or changes[i - 1][2] != c[2]]
+        for (t0, _, status), (t1, _, _) in zip(entered, entered[1:]):
             spans.setdefault(status, []).append((t1 - t0).total_seconds())
     rows = {r["status"]: r for r in reports.order_status_durations(spark, odd_dir).collect()}
     assert set(rows) == set(spans)

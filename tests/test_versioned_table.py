@@ -138,3 +138,12 @@ def test_both_customer_filters_give_the_same_rows(spark, small_dir, limit):
     named = {r["customer_id"] for r in projected.select("customer_id").collect()}
     want = sorted(tuple(r) for r in customers.collect() if r["customer_id"] in named)
     assert got == want
+
+
+def test_recorded_positions_advance_across_processes(spark):
+    from changeyard.sinks.warehouse import Warehouse
+
+    location = new_work_dir(spark, "positions")
+    for position in (20, 40):
+        Warehouse(spark, location).record_position(position)
+        assert Warehouse(spark, location).last_position() == position
