@@ -7,8 +7,9 @@ and multiplied to find the entries that can matter. For these the full rows
 are multiplied and the overlap decides.
 
 Groups of near copies never yield all their pairs. Rows sharing a column are
-first compared with one leader; only rows that are still in different
-components afterwards are compared with each other.
+first compared with one leader. Of rows that are then still in different
+components, only as many pairs are compared as could join these. What that
+leaves apart is compared in full.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ from changeyard.llm.text import chunks, documents, window_hashes, word_hashes, w
 
 WIDTH = 5
 PERCENT = 80
-LEADER_ROUNDS = 2
 BLOCK_NODES = 2048
 CELL_BITS, SLICES = 20, 64
 SKETCH_BITS = 1024
+MARK_BITS = 24
 _MIX = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -169,6 +170,19 @@ def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return sketches.mapInArrow(bound, "a long, b long")
 
 
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose id hashes to the mark of a wanted one: all of these and few others.
+
+    Other texts thus stay out of the shuffle. Marks are the bits of at most
+    2^MARK_BITS / 64 numbers, so what is broadcast stays below 5 MB at any size.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MARK_BITS))
+    bit = F.expr("shiftleft(1L, cast(mark & 63 as int))")
+    marks = wanted.select(mark.alias("mark")).groupBy(F.shiftright("mark", 6).alias("place")).agg(F.bit_or(bit).alias("bits"))
+    placed = docs.withColumn("mark", mark).withColumn("place", F.shiftright("mark", 6))
+    return placed.join(F.broadcast(marks), "place").where(F.col("bits").bitwiseAND(bit) != 0).select(docs.columns)
+
+
 def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full rows overlap enough, as links."""
 
@@ -186,48 +200,59 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
     ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
     wanted = written(nodes.join(ends, "node").select("doc_id", "node"), "wanted-rows")
-    rows = written(docs.join(wanted, "doc_id").select("node", "text").mapInArrow(row_texts, "node long, text binary"), "row-texts")
+    rows = written(_marked(docs, wanted).join(wanted, "doc_id").select("node", "text").mapInArrow(row_texts, "node long, text binary"), "row-texts")
     both = pairs.join(rows.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").join(
         rows.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"
     )
     return both.select("a", "b", "text_a", "text_b").mapInArrow(overlap, "a long, b long")
 
 
-def _with_leaders(runs: DataFrame, turn: int) -> DataFrame:
-    rank: Column = F.xxhash64("node", F.lit(turn))
-    leaders = runs.groupBy("run").agg(F.min_by(F.struct("node", "n", "component"), rank).alias("leader"))
+def _with_leaders(runs: DataFrame) -> DataFrame:
+    leaders = runs.groupBy("run").agg(F.min_by(F.struct("node", "n", "component"), F.xxhash64("node")).alias("leader"))
     pairs = runs.join(leaders, "run").where(F.col("component") != F.col("leader.component"))
     return pairs.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("leader.node").alias("b"), F.col("leader.n").alias("n_b"))
 
 
-def _each_other(runs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The distinct pairs of a run, in different components, whose sizes and sketches leave room for enough overlap.
+def _each_other(runs: DataFrame, nodes: DataFrame, spanning: bool) -> DataFrame:
+    """Distinct pairs of a run, in different components, whose sizes and sketches leave room for enough overlap.
 
-    A run's nodes are cut into blocks of about BLOCK_NODES and each pair of
-    blocks is multiplied in one task, so pairs that fail the bounds never become rows.
+    With ``spanning``, a pair is left out if others found in the same task would
+    already join its components. A large run's nodes are cut into blocks of
+    about BLOCK_NODES and each pair of blocks is multiplied in one task; small
+    runs share tasks. Pairs that fail the bounds never become rows.
     """
+    parts = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def multiply(table: pa.Table) -> pa.Table:
-        node, n, component, block = (table[c].to_numpy() for c in ("node", "n", "component", "block"))
+        table = table.sort_by([("run", "ascending"), ("node", "ascending")])
+        run, node, n, component, block, low, high = (table[c].to_numpy() for c in ("run", "node", "n", "component", "block", "low", "high"))
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(table), -1)
-        left, right = np.flatnonzero(block == table["low"][0].as_py()), np.flatnonzero(block == table["high"][0].as_py())
+        component, n = component.copy(), n.astype(np.int64)
+        starts = np.flatnonzero(np.r_[True, run[1:] != run[:-1]])
         a, b = [], []
-        for i in left:
-            own = right[component[right] != component[i]]
-            size, other = int(n[i]), n[own].astype(np.int64)
-            own = own[PERCENT * np.maximum(other, size) <= 100 * np.minimum(other, size)]
-            apart = np.bitwise_count(sketch[own] ^ sketch[i]).sum(1, dtype=np.int64)
-            own = own[apart * (100 + PERCENT) <= (n[own].astype(np.int64) + size) * (100 - PERCENT)]
-            a.append(np.full(len(own), node[i]))
-            b.append(node[own])
-        a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (a, b))
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        for start, end in zip(starts, np.r_[starts[1:], len(run)]):
+            left, right = (start + np.flatnonzero(block[start:end] == side[start]) for side in (low, high))
+            for i in left:
+                own = right[component[right] != component[i]]
+                own = own[PERCENT * np.maximum(n[own], n[i]) <= 100 * np.minimum(n[own], n[i])]
+                apart = np.bitwise_count(sketch[own] ^ sketch[i]).sum(1, dtype=np.int64)
+                own = own[apart * (100 + PERCENT) <= (n[own] + n[i]) * (100 - PERCENT)]
+                if spanning and len(own):
+                    joined, first = np.unique(component[own], return_index=True)
+                    own = own[first]
+                    component[np.isin(component, joined)] = component[i]
+                a.append(np.full(len(own), node[i]))
+                b.append(node[own])
+        pairs = np.sort(np.stack([np.concatenate(a), np.concatenate(b)], 1), 1) if a else np.empty((0, 2), np.int64)
+        pairs = np.unique(pairs, axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     blocks = runs.groupBy("run").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
     dealt = runs.join(nodes.select("node", "sketch"), "node").join(blocks, "run").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("run", "node", "n", "component", "sketch", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return dealt.groupBy("run", "low", "high").applyInArrow(multiply, "a long, b long").distinct()
+    part = F.when(F.col("blocks") == 1, F.pmod("run", F.lit(4 * parts))).otherwise(F.col("run"))
+    dealt = dealt.select(part.alias("part"), "run", "node", "n", "component", "sketch", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return dealt.groupBy("part", "low", "high").applyInArrow(multiply, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -249,11 +274,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     same_id = profile.where("node is not null").groupBy("doc_id").agg(F.min("node").alias("b"), F.collect_set("node").alias("a")).where(F.size("a") > 1)
     links = written(same_id.select(F.explode("a").alias("a"), "b"), "links")
     open_runs = runs.withColumn("component", F.col("node"))
-    for turn in range(LEADER_ROUNDS + 1):
-        pairs = _possible(_with_leaders(open_runs, turn), nodes) if turn < LEADER_ROUNDS else _each_other(open_runs, nodes)
+    for compared in ("leaders", "spanning", "all"):
+        pairs = _possible(_with_leaders(open_runs), nodes) if compared == "leaders" else _each_other(open_runs, nodes, compared == "spanning")
         pairs = written(pairs, "pairs")
         links = links.union(written(_similar(pairs, nodes, texts), "links"))
         groups = connected_components(links)
+        if compared == "all":
+            break
         placed = runs.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         undecided = placed.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         open_runs = written(placed.join(undecided.select("run"), "run"), "undecided")
