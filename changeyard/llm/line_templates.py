@@ -2,8 +2,9 @@
 
 A line is filed by its number of words and then by its leading words, with
 words that hold a digit generalised to a wildcard. Lines that meet in a leaf
-and differ in few places are one template, with wildcards where they differ.
-Templates found in many documents are boilerplate, and their lines go.
+and differ in few places are alike: one template with wildcards where they
+differ. A line is boilerplate if it and the lines like it are found in many
+documents, and goes.
 """
 
 from __future__ import annotations
@@ -11,15 +12,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeyard.llm.text import chunks, documents, written
 
 LEADING_WORDS = 3
-SPLIT_LEADING_WORDS = 12
-LEAF_LINES = 2000
+BLOCK_LINES = 500
 SAME_WORDS = 0.7
 MIN_DOCUMENTS = 10
 _VARIABLE = re.compile(rb"\S*[0-9]\S*")
@@ -31,20 +32,19 @@ def generalise(line: bytes) -> bytes:
     return _VARIABLE.sub(b"*", words) if any(d in words for d in b"0123456789") else words
 
 
-def merge_templates(lines: list[tuple[str, int]]) -> list[list[int]]:
-    """Group a leaf's lines: each joins the first template it equals in enough words, which then widens."""
-    templates: list[tuple[list[str], list[int]]] = []
-    for i in sorted(range(len(lines)), key=lambda i: (-lines[i][1], lines[i][0])):
-        words = lines[i][0].split(" ")
-        for template, members in templates:
-            same = sum(a == b for a, b in zip(template, words))
-            if same >= SAME_WORDS * len(words):
-                template[:] = [a if a == b else "*" for a, b in zip(template, words)]
-                members.append(i)
+def like_documents(lines: list[bytes], docs: list[list[int]], asks: np.ndarray, gives: np.ndarray, enough: int) -> Iterator[tuple[int, set[int]]]:
+    """For each asking line of a leaf its place and documents of the giving lines like it, all or at least ``enough``."""
+    codes: dict[bytes, int] = {}
+    words = np.array([[codes.setdefault(w, len(codes)) for w in line.split(b" ")] for line in lines], np.int32)
+    givers = np.flatnonzero(gives)
+    given = words[givers]
+    for i in np.flatnonzero(asks):
+        found: set[int] = set()
+        for j in givers[(given == words[i]).sum(1) >= SAME_WORDS * words.shape[1]]:
+            found.update(docs[j])
+            if len(found) >= enough:
                 break
-        else:
-            templates.append((words, [i]))
-    return [members for _, members in templates]
+        yield i, found
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -65,40 +65,60 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _keyed(lines: DataFrame) -> DataFrame:
-    """Lines with their own hash and those of their leaf and of the finer branch."""
+    """Lines with their own hash and that of their leaf."""
     words = F.split(F.col("line").cast("string"), " ")
-    leaf = lambda depth: F.xxhash64(F.size(words), F.array_join(F.slice(words, 1, depth), " "))
-    return lines.withColumns({"key": F.xxhash64("line"), "leaf": leaf(LEADING_WORDS), "branch": leaf(SPLIT_LEADING_WORDS)})
+    leaf = F.xxhash64(F.size(words), F.array_join(F.slice(words, 1, LEADING_WORDS), " "))
+    return lines.withColumns({"key": F.xxhash64("line"), "leaf": leaf})
+
+
+def _recurring(dealt: DataFrame, enough: int) -> DataFrame:
+    """Keys of asking lines that have ``enough`` documents among the giving lines they meet in any task."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("leaf")
+        leaf, asks, gives, keys = (table[c].to_numpy() for c in ("leaf", "asks", "gives", "key"))
+        lines, docs = table["line"].to_pylist(), table["docs"].to_pylist()
+        starts, out = np.flatnonzero(np.r_[True, leaf[1:] != leaf[:-1]]), []
+        for start, end in zip(starts, np.r_[starts[1:], len(leaf)]):
+            own = slice(start, end)
+            out += [(keys[start + i], d) for i, found in like_documents(lines[own], docs[own], asks[own], gives[own], enough) for d in found]
+        return pa.table({"key": pa.array([k for k, _ in out], pa.int64()), "doc_id": pa.array([d for _, d in out], pa.int64())})
+
+    met = dealt.groupBy("part", "asking", "giving").applyInArrow(compare, "key long, doc_id long")
+    return met.distinct().groupBy("key").count().where(F.col("count") >= enough).select("key")
 
 
 def recurring_lines(lines: DataFrame, keyed: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Hashes of the generalised lines whose template occurs in ``min_documents`` documents or more.
+    """Hashes of the generalised lines that occur, or whose like do, in ``min_documents`` documents or more.
 
     ``keyed`` holds the hashes of all ``lines``; only lines of leaves with
-    enough of them are read as text. Equal lines are counted before they are
-    filed. A leaf with more than LEAF_LINES different lines is split by further
-    leading words; lines of still larger branches count by themselves.
+    enough of them are read as text. Equal lines are put together before they
+    are compared, with no more documents than are needed to decide. A large
+    leaf is cut into blocks of about BLOCK_LINES. Its lines are first compared
+    within their block, which settles those of common templates; the others
+    are then compared with every block, each pair of blocks in one task.
     """
     busy = written(keyed.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"), "busy-leaves")
-    counted = written(
-        _keyed(lines).join(busy, "leaf").groupBy("key")
-        .agg(F.count_distinct("doc_id").alias("n"), *(F.first(c).alias(c) for c in ("line", "leaf", "branch")))
-        .select("key", "n", F.col("line").cast("string").alias("text"), "leaf", "branch"),
-        "distinct-lines",
+    found_in = _keyed(lines.where("doc_id is not null")).join(busy, "leaf").groupBy("key", "doc_id").agg(F.first("line").alias("line"), F.first("leaf").alias("leaf"))
+    needed = found_in.withColumn("nth", F.row_number().over(Window.partitionBy("key").orderBy("doc_id"))).where(F.col("nth") <= min_documents)
+    counted = written(needed.groupBy("key").agg(F.first("line").alias("line"), F.first("leaf").alias("leaf"), F.collect_list("doc_id").alias("docs")), "distinct-lines")
+
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leaves = counted.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks"), F.sum(F.size("docs")).alias("all")).where(F.col("all") >= min_documents)
+    placed = counted.join(leaves.drop("all"), "leaf").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+    part = F.when(F.col("blocks") == 1, F.pmod("leaf", F.lit(4 * parts))).otherwise(F.col("leaf"))
+    within = placed.withColumns({"part": part, "asking": F.col("block"), "giving": F.col("block"), "asks": F.lit(True), "gives": F.lit(True)})
+    found = written(_recurring(within, min_documents), "recurring-lines")
+
+    large = placed.where("blocks > 1").withColumns({"part": F.col("leaf"), "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
+    side = lambda rows, asks: rows.select(
+        "part", "leaf", "key", "line", "docs", F.col("block" if asks else "other").alias("asking"), F.col("other" if asks else "block").alias("giving"),
+        F.lit(asks).alias("asks"), F.lit(not asks).alias("gives"),
     )
-    found = counted.where(F.col("n") >= min_documents).select("key")
-    for place in ("leaf", "branch"):
-        sizes = counted.groupBy(place).agg(F.count("*").alias("lines"), F.sum("n").alias("all")).where((F.col("lines") > 1) & (F.col("all") >= min_documents))
-        fits = counted.join(sizes.where(F.col("lines") <= LEAF_LINES).select(place), place)
-
-        def merge(table: pa.Table) -> pa.Table:
-            keys, n = table["key"].to_pylist(), table["n"].to_pylist()
-            groups = merge_templates(list(zip(table["text"].to_pylist(), n)))
-            return pa.table({"key": pa.array([keys[i] for g in groups if sum(n[i] for i in g) >= min_documents for i in g], pa.int64())})
-
-        found = found.union(fits.groupBy(place).applyInArrow(merge, "key long"))
-        counted = counted.join(sizes.where(F.col("lines") > LEAF_LINES).select(place), place)
-    return found.distinct()
+    open_lines = large.join(found, "key", "left_anti")
+    asked = open_lines.select("leaf", F.col("block").alias("asking")).distinct()
+    givers = side(large, False).join(asked, ["leaf", "asking"], "left_semi")
+    return found.union(_recurring(side(open_lines, True).unionByName(givers), min_documents))
 
 
 def drop_boilerplate(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

@@ -171,3 +171,13 @@ def test_boilerplate_lines_go(spark, nothing):
     kept = {r.doc_id: r.text for r in line_templates.drop_boilerplate(docs).collect()}
     assert all("Page" not in kept[i] and "\n\n" in "\n" + kept[i] + "\n" for i, _ in rows)
     assert kept[20] is None and kept[21] == "" and line_templates.drop_boilerplate(nothing).count() == 0
+
+
+def test_templates_of_large_leaves_go(spark):
+    # Made-up lines: one template with a new name in every document, among many unlike lines that start the same.
+    word = lambda n: "".join("abcdefghij"[int(d)] for d in str(n))
+    rows = [(i, f"This page was written by {word(i)} today") for i in range(30)]
+    rows += [(i, f"This page was {word(i)} {word(7 * i)} {word(3 * i)} {word(5 * i)} {word(9 * i)}") for i in range(1000, 3500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    dropped = {r.doc_id for r in line_templates.drop_boilerplate(docs).where("n_dropped > 0").collect()}
+    assert dropped == set(range(30))
