@@ -181,3 +181,10 @@ def test_templates_of_large_leaves_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     dropped = {r.doc_id for r in line_templates.drop_boilerplate(docs).where("n_dropped > 0").collect()}
     assert dropped == set(range(30))
+
+
+def test_like_lines_of_one_document_stay(spark):
+    # Made-up list of like sentences, all in one document.
+    text = "\n".join(f"The best town to visit is {'abcdefghijkl'[i]}" for i in range(12))
+    docs = spark.createDataFrame([(1, text), (2, "Other words")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_templates.drop_boilerplate(docs).collect()} == {1: text, 2: "Other words"}
