@@ -1,8 +1,8 @@
 """Mix sources to target shares by Sainte-Laguë apportionment.
 
-The corpus is measured in blocks of equal token counts. Blocks go to sources
-by highest quotients, then each source's blocks go to its parts the same way,
-so every part has an integer quota it can fill alone. A part lays its
+Words go to sources by highest quotients, then each source's words go to its
+parts the same way, so every part has an integer quota it can fill alone.
+Larger sources have more parts. A part lays its
 documents end to end in a seeded order and takes its quota from the start,
 repeating documents where the quota exceeds what it holds.
 """
@@ -20,8 +20,6 @@ from changeyard.session import new_work_dir
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-BLOCKS = 100_000
-PARTS = 32
 SEED = 17
 
 
@@ -50,36 +48,45 @@ def source_targets(totals: DataFrame, weights: Sequence[int] = WEIGHTS, most_rep
 
 
 def _seats(claims: DataFrame, votes: str, house: Column, all_votes: Column, parties: Column) -> DataFrame:
-    """A row per seat a party may win, with its quotient votes / (2 * seats so far + 1).
+    """A row per seat a party may win or miss, with its quotient votes / (2 * seats so far + 1).
 
-    No party wins more than votes * (house + parties / 2) / all votes, rounded,
-    so there are at most ``house`` + 2 * ``parties`` rows.
+    A party wins votes * (house +- parties / 2) / all votes, rounded. The seats
+    it is sure to win are only counted, as ``sure``, so there are at most a few
+    rows per party however large the house is.
     """
-    most = F.floor(F.col(votes) * (house + parties / 2) / all_votes + 0.5).cast("int")
-    claims = claims.where(F.col(votes) > 0).withColumn("seat", F.explode(F.sequence(F.lit(0), most)))
+    least = F.greatest(F.lit(0), F.floor(F.col(votes) * (house - parties / 2) / all_votes - 1)).cast("bigint")
+    most = F.floor(F.col(votes) * (house + parties / 2) / all_votes + 1).cast("bigint")
+    claims = claims.where(F.col(votes) > 0).withColumn("sure", least).withColumn("seat", F.explode(F.sequence(F.col("sure"), most)))
     return claims.withColumn("quotient", F.col(votes) / (2 * F.col("seat") + 1))
 
 
-def source_quotas(targets: DataFrame, blocks: int = BLOCKS) -> DataFrame:
-    """Blocks of each source ``(source, quota, block)``: the ``blocks`` highest quotients win one each."""
+def source_quotas(targets: DataFrame) -> DataFrame:
+    """Words of each source ``(source, quota)``: the highest quotients win one each, until the targets' sum is reached."""
     whole, sources = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0)), F.count("*")).first()
-    seats = _seats(targets, "target", F.lit(blocks), F.lit(whole), F.lit(sources))
-    won = seats.orderBy(F.desc("quotient"), "source", "seat").limit(blocks)
-    return won.groupBy("source").agg(F.count("*").alias("quota")).withColumn("block", F.lit(whole / blocks))
+    seats = _seats(targets, "target", F.lit(round(whole)), F.lit(whole), F.lit(sources))
+    seats = seats.withColumns({"order": -F.col("quotient"), "missing": F.col("source").isNull()})
+    ranked, _ = global_rank(seats, ["order", "missing", "source", "seat"], new_work_dir(targets.sparkSession, "source-seats"))
+    sure = ranked.where("seat = sure").agg(F.coalesce(F.sum("sure"), F.lit(0))).first()[0]
+    won = F.first("sure") + F.count_if(F.col("_rank") <= round(whole) - sure)
+    return ranked.groupBy("source").agg(F.least(won, MOST_REPEATS * F.first("source_size")).alias("quota"))
 
 
 def part_quotas(parts: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Words to take from each part ``(source, part, part_size)``; its source's blocks go to parts by highest quotients."""
+    """Words to take from each part ``(source, part, part_size)``; its source's words go to parts by highest quotients.
+
+    As no quota exceeds MOST_REPEATS times its source, no part gets more than that of its own size.
+    """
     source = Window.partitionBy("source")
     claims = (
         parts.withColumns({"all_parts": F.sum("part_size").over(source), "n_parts": F.count("*").over(source)})
         .alias("p").join(quotas.alias("q"), F.col("p.source").eqNullSafe(F.col("q.source"))).drop(F.col("q.source"))
     )
     seats = _seats(claims, "part_size", F.col("quota"), F.col("all_parts"), F.col("n_parts"))
-    won = seats.withColumn("place", F.row_number().over(source.orderBy(F.desc("quotient"), "part", "seat"))).where("place <= quota")
-    return won.groupBy("source", "part").agg(
-        F.least(F.round(F.count("*") * F.first("block")).cast("bigint"), MOST_REPEATS * F.first("part_size")).alias("part_words")
-    )
+    placed = seats.withColumns({
+        "place": F.row_number().over(source.orderBy(F.desc("quotient"), "part", "seat")),
+        "left": F.col("quota") - F.sum(F.when(F.col("seat") == F.col("sure"), F.col("sure")).otherwise(0)).over(source),
+    })
+    return placed.groupBy("source", "part").agg((F.first("sure") + F.count_if(F.col("place") <= F.col("left"))).alias("part_words"))
 
 
 def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
@@ -90,11 +97,14 @@ def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     0 and are never taken. Null is a source of its own. Equal input gives equal
     output. Other columns are left out.
     """
+    docs = docs.withColumn("source", F.col("source").cast("string"))
+    n_parts = docs.groupBy("source").agg(F.ceil(F.sqrt(F.count("*")) / 10).alias("n_parts"))
+    sizes = docs.select(
+        "doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size"), F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")).alias("order")
+    )
     sized = written(
-        docs.select(
-            "doc_id", F.col("source").cast("string").alias("source"), F.size(words(F.col("text"))).cast("bigint").alias("size"),
-            F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")).alias("order"),
-        ).withColumn("part", F.pmod("order", F.lit(PARTS)).cast("int")),
+        sizes.alias("l").join(n_parts.alias("r"), F.col("l.source").eqNullSafe(F.col("r.source")))
+        .select("l.*", F.pmod("order", "n_parts").alias("part")),
         "mixture-sizes",
     )
     parts = written(sized.groupBy("source", "part").agg(F.sum("size").alias("part_size")), "mixture-parts")

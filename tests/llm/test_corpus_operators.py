@@ -188,3 +188,10 @@ def test_like_lines_of_one_document_stay(spark):
     text = "\n".join(f"The best town to visit is {'abcdefghijkl'[i]}" for i in range(12))
     docs = spark.createDataFrame([(1, text), (2, "Other words")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in line_templates.drop_boilerplate(docs).collect()} == {1: text, 2: "Other words"}
+
+
+def test_small_sources_reach_their_targets(spark):
+    # Made-up texts: twelve short ones beside a source of six million words.
+    docs = spark.range(72).selectExpr("id doc_id", "if(id < 12, 'small', 'large') source", "if(id < 12, 'a b c d e', repeat('a ', 100000)) text")
+    small = mixing.mix_documents(docs).where("source = 'small'").collect()
+    assert [r.taken for r in small] == [15] * 12
