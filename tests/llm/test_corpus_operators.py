@@ -195,3 +195,15 @@ def test_small_sources_reach_their_targets(spark):
     docs = spark.range(72).selectExpr("id doc_id", "if(id < 12, 'small', 'large') source", "if(id < 12, 'a b c d e', repeat('a ', 100000)) text")
     small = mixing.mix_documents(docs).where("source = 'small'").collect()
     assert [r.taken for r in small] == [15] * 12
+
+
+def test_an_old_slot_map_places_new_documents(spark, tmp_path):
+    texts = lambda n: spark.range(n).selectExpr("id doc_id", "repeat('x', cast(id % 50 as int)) text")
+    first = sharding.assign_slots(sharding.slot_sizes(sharding.document_records(texts(500))), 4)
+    assert sharding.write_slot_map(first, f"{tmp_path}/map") == 1
+    old = sharding.read_slot_map(spark, f"{tmp_path}/map")
+    rows = sharding.shard_documents(texts(5000), slot_map=old).groupBy("shard").count().collect()
+    assert sum(r["count"] for r in rows) == 5000 and all(1000 < r["count"] < 1500 for r in rows)
+    grown = sharding.assign_slots(sharding.slot_sizes(sharding.document_records(texts(500))), 5, old)
+    assert sharding.write_slot_map(grown, f"{tmp_path}/map") == 2
+    assert sharding.read_slot_map(spark, f"{tmp_path}/map").count() == sharding.read_slot_map(spark, f"{tmp_path}/map", 1).count() == sharding.SLOTS
