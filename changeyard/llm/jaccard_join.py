@@ -293,9 +293,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, that with the smallest id, with all its columns."""
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group, that with the smallest id, with all its columns.
+
+    Rows without an id belong to no group and all stay.
+    """
+    known = docs.where("doc_id is not null")
+    kept = near_duplicate_groups(known).where("doc_id = component_id").select("doc_id").distinct()
+    return known.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
 
 
 def similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:

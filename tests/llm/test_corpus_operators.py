@@ -207,3 +207,9 @@ def test_an_old_slot_map_places_new_documents(spark, tmp_path):
     grown = sharding.assign_slots(sharding.slot_sizes(sharding.document_records(texts(500))), 5, old)
     assert sharding.write_slot_map(grown, f"{tmp_path}/map") == 2
     assert sharding.read_slot_map(spark, f"{tmp_path}/map").count() == sharding.read_slot_map(spark, f"{tmp_path}/map", 1).count() == sharding.SLOTS
+
+
+def test_near_duplicate_removal_keeps_rows_without_id(spark):
+    rows = [(None, "one two three four five six"), (None, "other words in this text here"), (1, "one two three four five six"), (2, "other words in this text here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(jaccard_join.drop_near_duplicates(docs).collect(), key=str) == sorted(docs.collect(), key=str)
