@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional point, optional exponent.
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+_EXPONENT_NUMBER = r"^\s*([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d+)\s*$"
+# An exponent beyond any text's length.
+_FAR = 1 << 40
 # Keep sign, integer digits and at most three fraction digits of a plain number.
 _FIRST_THREE_DECIMALS = r"^\s*([+-]?\d*)(\.\d{0,3})?\d*\s*$"
 # Date (years 0001-9999), a space or T, time with an optional fraction of
@@ -24,24 +27,29 @@ def money(text: Column) -> Column:
     """Text to DECIMAL(10,2), rounded half away from zero from the exact text.
 
     Half-away-from-zero rounding to two places depends only on the third
-    decimal, so a plain number is cut to three decimals by text (no double
-    rounding, however many digits follow) and then rounded. Exponent forms go
-    through a wide decimal first. Null for NaN, Infinity, other text, or a
-    value that needs more than eight integer digits.
+    decimal, so a number is cut to three decimals by text (no double rounding,
+    however many digits follow) and then rounded. In exponent forms the point
+    is first moved in the text. Null for NaN, Infinity, other text, or a value
+    that needs more than eight integer digits.
     """
     plain = F.regexp_replace(text, _FIRST_THREE_DECIMALS, "$1$2")
-    three = F.when(text.rlike(_PLAIN_NUMBER), plain.try_cast("decimal(38,3)")).when(
-        text.rlike(_NUMBER), _truncate3(F.trim(text).try_cast("decimal(38,18)"))
-    )
-    rounded = F.round(three, 2)
+    cut = F.when(text.rlike(_PLAIN_NUMBER), plain).when(text.rlike(_NUMBER), _without_exponent(text))
+    rounded = F.round(cut.try_cast("decimal(38,3)"), 2)
     return F.when(F.abs(rounded) < F.lit(100000000), rounded.try_cast("decimal(10,2)"))
 
 
-def _truncate3(value: Column) -> Column:
-    """Drop digits after the third decimal, toward zero."""
-    scaled = F.try_multiply(value, F.lit(1000))
-    cut = F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled))
-    return F.try_divide(cut, F.lit(1000)).try_cast("decimal(38,3)")
+def _without_exponent(text: Column) -> Column:
+    """A number with exponent as plain text with three decimals; null for ten integer digits or more."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _EXPONENT_NUMBER, group) for group in (1, 2, 3, 4))
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    far = F.when(exponent.startswith("-"), F.lit(-_FAR)).otherwise(F.lit(_FAR))
+    moved = F.greatest(F.lit(-_FAR), F.least(F.lit(_FAR), F.coalesce(exponent.try_cast("long"), far)))
+    # The number of digits before the point, once leading zeros are gone.
+    point = F.length(digits) - F.length(fraction) + moved
+    before = F.when(point <= 0, F.lit("0")).when(point < 10, F.rpad(F.substring(digits, F.lit(1), point.cast("int")), point.cast("int"), F.lit("0")))
+    zeros = F.repeat(F.lit("0"), F.greatest(F.lit(0), F.least(F.lit(3), -point)).cast("int"))
+    after = F.rpad(F.concat(zeros, F.substring(digits, F.greatest(point, F.lit(0)).cast("int") + 1, F.lit(3))), 3, "0")
+    return F.when(digits == "", F.lit("0")).otherwise(F.concat(sign, before, F.lit("."), after))
 
 
 def money_from_double(value: Column) -> Column:

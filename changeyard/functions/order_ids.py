@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 # Digits between the first '-' and the next '-' (or the end) of an order id.
 _ORDER_NUMBER = r"^[^-]*-([0-9]+)(-|\z)"
 
-# Storage buckets of a table that names no other number. Give a large table
-# about one per million expected orders.
+# Storage buckets of a table: at least this many, and one per so many changes
+# that it is built from, since one task merges a bucket.
 DEFAULT_BUCKETS = 16
+CHANGES_PER_BUCKET = 1_000_000
 
 
 def order_number(order_id: Column) -> Column:
@@ -19,6 +20,11 @@ def order_number(order_id: Column) -> Column:
     return F.when(digits != "", digits.try_cast("long"))
 
 
+def buckets_for(changes: int) -> int:
+    """Storage buckets for a table built from so many changes."""
+    return max(DEFAULT_BUCKETS, -(-changes // CHANGES_PER_BUCKET))
+
+
 def order_bucket(order_id: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     """Storage bucket of an order by the hash of its id, so that buckets are of equal size whatever the ids look like."""
     return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("long")

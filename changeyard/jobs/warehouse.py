@@ -14,25 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeyard.functions.conversions import clock
+from changeyard.functions.order_ids import buckets_for
 from changeyard.functions.ranking import global_rank
 from changeyard.jobs.common import DEFAULT_CLOCK, classified_orders, clock_column, order_messages
 from changeyard.operators import decode as dec
 from changeyard.operators import enrich as enrich_ops
 from changeyard.operators import project as project_ops
 from changeyard.operators.compact import compact_changes
+from changeyard.operators.capture_order import capture_position
 from changeyard.operators.merge import merge_orders, stale_batch_keys
 from changeyard.operators.validate import split_rejects
 from changeyard.plans.warehouse import (
+    ORDERS_TOPIC,
     applied_changes,
     check_messages,
-    classify_messages,
     project_messages,
     rejects,
     settle,
 )
+from changeyard.schemas import WAREHOUSE_ORDERS, WAREHOUSE_VISIBLE
 from changeyard.session import new_work_dir
 from changeyard.sinks.warehouse import Warehouse
-from changeyard.sources.tables import read_collection, read_table
+from changeyard.sources.tables import read_collection, read_table, read_topic
 
 Clock = str | datetime
 
@@ -166,15 +169,19 @@ def apply_messages(
     write; a lost executor recomputes from the batch's source files), and
     only the customers named in the batch are looked up, so a micro-batch
     does not aggregate the whole customer collection.
+
+    ``messages`` are ``(seq, value)``, with ``ts`` for a warehouse in capture order.
     """
+    projected = project_messages(messages, clock(now))
+    if warehouse.by_capture:
+        projected = projected.withColumn("seq", capture_position("seq"))
     if staging is not None:
-        classified = classify_messages(messages, customers, clock(now))
-        settled = stage_settled(spark, classified, staging)
+        settled = stage_settled(spark, check_messages(projected, customers), staging)
         warehouse.set_aside(rejects(settled), stable=True)
         applied = applied_changes(settled)
         warehouse.merge(compact_changes(applied), warehouse.touched_buckets(applied))
         return
-    projected = project_messages(messages, clock(now)).persist()
+    projected = projected.persist()
     needed = customers_named_in(projected, customers)
     settled = settle(check_messages(projected, needed)).persist()
     try:
@@ -196,7 +203,7 @@ def warehouse_backfill_into(
     spark: SparkSession, source_dir: str, location: str, now: Clock = DEFAULT_CLOCK
 ) -> Warehouse:
     """Build the warehouse at ``location`` from the whole orders topic."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location, buckets_for(order_messages(spark, source_dir).count()))
     warehouse.create()
     apply_messages(
         spark,
@@ -215,6 +222,22 @@ def warehouse_backfill(spark: SparkSession, source_dir: str, now: Clock = DEFAUL
     return warehouse_backfill_into(spark, source_dir, location, now).visible()
 
 
+def backfill_from_partitions(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """The warehouse built from a topic log spread over several partitions.
+
+    Neither log positions nor keys keep an order's changes in sequence there,
+    so changes count in the order they were captured in. How messages are
+    spread over partitions and how often they are delivered makes no
+    difference, unless different messages share a capture time.
+    """
+    log = read_topic(spark, source_dir, [ORDERS_TOPIC], "partition_log").select(F.col("pos").alias("seq"), "value", "ts")
+    warehouse = Warehouse(spark, new_work_dir(spark, "warehouse"), buckets_for(log.count()), by_capture=True)
+    warehouse.create()
+    customers = read_collection(spark, source_dir, "customer_docs")
+    apply_messages(spark, warehouse, log, customers, now, f"{warehouse.location}/_staging/backfill")
+    return warehouse.visible()
+
+
 def order_status_counts(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Orders and exact amount per status over the backfilled warehouse."""
     rows = warehouse_backfill(spark, source_dir, now)
@@ -242,9 +265,10 @@ def upsert_sink(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK
     The stored table is loaded as the first version; the merge is written as
     the next version and published when complete. Returns the written rows.
     """
-    warehouse = Warehouse(spark, new_work_dir(spark, "upsert"))
-    warehouse.load(read_table(spark, source_dir, "warehouse_orders"))
     stored, batch = _stored_and_batch(spark, source_dir, now)
+    changes = stored.count() + order_messages(spark, source_dir).count()
+    warehouse = Warehouse(spark, new_work_dir(spark, "upsert"), buckets_for(changes))
+    warehouse.load(stored)
     return warehouse.merge(batch)
 
 
@@ -270,7 +294,7 @@ def incremental_merge_batches(
     compacting the whole topic at once.
     """
     location = new_work_dir(spark, "incremental")
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location, buckets_for(order_messages(spark, source_dir).count()))
     warehouse.create()
     settled = stage_settled(
         spark,
@@ -299,13 +323,14 @@ def create_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set up the warehouse over a location that already holds rows.
 
     The location is first loaded with ``warehouse_orders``; setup then runs
-    twice and must neither fail nor change a row.
+    twice and must neither fail nor change a row. Returns what SQL reads from
+    the catalog table.
     """
-    location = new_work_dir(spark, "created")
-    warehouse = Warehouse(spark, location)
-    warehouse.load(read_table(spark, source_dir, "warehouse_orders"))
+    location, stored = new_work_dir(spark, "created"), read_table(spark, source_dir, "warehouse_orders")
+    warehouse = Warehouse(spark, location, buckets_for(stored.count()))
+    warehouse.load(stored)
     database = "warehouse_" + location.rsplit("-", 1)[-1]
     warehouse.create(database, "orders")
     warehouse.create(database, "orders")
-    return warehouse.visible()
+    return spark.table(f"{database}.orders").select(*[F.col(c).cast(WAREHOUSE_ORDERS[c].dataType).alias(c) for c in WAREHOUSE_VISIBLE])
 

@@ -50,6 +50,19 @@ TOPIC_MESSAGES = T.StructType(
     ]
 )
 
+# A topic log kept by a broker with several partitions: `pos` increases with
+# arrival inside one partition and says nothing about order across them.
+PARTITION_LOG = T.StructType(
+    [
+        T.StructField("pos", LONG),
+        T.StructField("topic", S),
+        T.StructField("partition", LONG),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("ts", TS),
+    ]
+)
+
 # Raw change-stream export of the document database.
 CHANGE_EVENTS = T.StructType(
     [
@@ -124,6 +137,17 @@ WAREHOUSE_ORDERS = T.StructType(
     ]
 )
 
+# A place in capture order, compared field by field, nulls first: the capture
+# time in the message, its arrival at the broker, and its number in the log.
+CAPTURE_POSITION = T.StructType([T.StructField("captured", TS), T.StructField("ts", TS), T.StructField("pos", LONG)])
+
+
+def warehouse_schema(by_capture: bool = False) -> T.StructType:
+    """The warehouse table, whose rows remember their first and last change by ``seq`` or by capture order."""
+    position = CAPTURE_POSITION if by_capture else LONG
+    return T.StructType([T.StructField(f.name, position) if f.name in HIDDEN_SEQ else f for f in WAREHOUSE_ORDERS])
+
+
 # Columns a new key inserts but a known key never overwrites.
 INSERT_ONLY = ["customer_id", "order_created_at"]
 # Columns every later change overwrites, nulls included.
@@ -169,6 +193,7 @@ TABLE_SCHEMAS = {
     "customer_docs": CUSTOMER_DOCS,
     "order_docs": ORDER_DOCS,
     "topic_messages": TOPIC_MESSAGES,
+    "partition_log": PARTITION_LOG,
     "change_events": CHANGE_EVENTS,
     "warehouse_orders": WAREHOUSE_ORDERS,
     "tier_changes": TIER_CHANGES,

@@ -100,6 +100,11 @@ class VersionedTable:
         parts = self._map if buckets is None else {b: self._map[b] for b in buckets if b in self._map}
         return [self._part_path(b, loc) for b, loc in sorted(parts.items())]
 
+    def bucket_paths(self) -> dict[int, str]:
+        """The folder of each bucket in the newest committed version."""
+        self.current_version()
+        return {b: self._part_path(b, location) for b, location in sorted(self._map.items())}
+
     def current_path(self) -> str | None:
         """The folder of an unbucketed table held in a single part."""
         paths = self.paths()
@@ -190,6 +195,59 @@ class VersionedTable:
         return version
 
 
+class CatalogTable:
+    """A catalog table that shows the current version of a bucketed :class:`VersionedTable`.
+
+    Every bucket is a partition of the catalog table. Publishing a version
+    points the partitions whose bucket moved to their new folders, one after
+    the other. A reader may thus see some buckets a version earlier than
+    others, but each key once and whole. ``record`` is the folder that
+    remembers the table's name, so that later writers publish too.
+    """
+
+    def __init__(self, spark: SparkSession, versions: VersionedTable, record: str):
+        self.spark = spark
+        self.versions = versions
+        self.record = record
+        named = existing_table(spark, record, "name string")
+        self.name = None if named is None else named.first()["name"]
+        self._shown: dict[int, str] | None = None
+
+    def declare(self, name: str, columns: str) -> None:
+        """Create the table when missing and show the current version in it; repeatable."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}, _bucket BIGINT) "
+            f"USING parquet PARTITIONED BY (_bucket) LOCATION '{self.versions.root}/_definition'"
+        )
+        if self.name is None:
+            self.spark.createDataFrame([(name,)], "name string").write.parquet(self.record)
+        self.name, self._shown = name, None
+        self.publish()
+
+    def _partitions(self) -> dict[int, str | None]:
+        """The buckets that the catalog knows, with their folders where this writer set them."""
+        if self._shown is None:
+            rows = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+            self._shown = {int(row[0].split("=")[1]): None for row in rows}
+        return self._shown
+
+    def publish(self) -> None:
+        """Point the catalog at the current version; does nothing for a table that was never declared."""
+        if self.name is None:
+            return
+        shown, current = self._partitions(), self.versions.bucket_paths()
+        for bucket in shown.keys() - current.keys():
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (_bucket={bucket})")
+        new = [f"PARTITION (_bucket={b}) LOCATION '{path}'" for b, path in current.items() if b not in shown]
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(new)}")
+        for bucket, path in current.items():
+            if bucket in shown and shown[bucket] != path:
+                self.spark.sql(f"ALTER TABLE {self.name} PARTITION (_bucket={bucket}) SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(self.name)
+        self._shown = dict(current)
+
+
 class AppendOnceTable:
     """An append-only Parquet table that holds each key once across reruns."""
 

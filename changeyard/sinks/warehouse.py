@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from changeyard.functions.order_ids import DEFAULT_BUCKETS, order_bucket
 from changeyard.operators.merge import merge_orders_clustered
-from changeyard.schemas import QUARANTINE, WAREHOUSE_ORDERS, WAREHOUSE_VISIBLE
-from changeyard.sinks.versioned_table import AppendOnceTable, VersionedTable, existing_table
+from changeyard.schemas import QUARANTINE, WAREHOUSE_VISIBLE, warehouse_schema
+from changeyard.sinks.versioned_table import AppendOnceTable, CatalogTable, VersionedTable, existing_table
 
 POSITIONS = T.StructType(
     [
@@ -33,8 +33,8 @@ ORDERS_DDL = """
     order_updated_at TIMESTAMP_NTZ,
     processed_at TIMESTAMP_NTZ,
     cdc_operation VARCHAR(20),
-    _first_seq BIGINT NOT NULL,
-    _last_seq BIGINT NOT NULL
+    _first_seq {position} NOT NULL,
+    _last_seq {position} NOT NULL
 """
 
 
@@ -44,42 +44,43 @@ class Warehouse:
     ``orders`` is versioned by hash bucket of the order id; ``quarantine``
     holds each malformed or rejected message once; ``positions`` records
     the last log position each run applied. A new warehouse gets ``buckets``
-    buckets, one per million expected orders or so; the number is recorded
-    and holds from then on.
+    buckets (see ``buckets_for``). With ``by_capture`` its rows remember
+    their changes by capture order instead of ``seq``, for topics whose
+    partitions don't keep an order's changes in sequence. Both settings are
+    recorded and hold from then on.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS, by_capture: bool = False):
         self.spark = spark
         self.location = location.rstrip("/")
-        recorded = existing_table(spark, f"{self.location}/buckets", "buckets int")
+        recorded = existing_table(spark, f"{self.location}/buckets", "buckets int, by_capture boolean")
         if recorded is None:
-            spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{self.location}/buckets")
+            settings = spark.range(1).select(F.lit(buckets).alias("buckets"), F.lit(by_capture).alias("by_capture"))
+            settings.write.parquet(f"{self.location}/buckets")
         else:
-            buckets = recorded.first()["buckets"]
+            buckets, by_capture = recorded.first()
+        self.by_capture = bool(by_capture)
         self.orders = VersionedTable(
-            spark, f"{self.location}/orders", WAREHOUSE_ORDERS, "order_id",
+            spark, f"{self.location}/orders", warehouse_schema(self.by_capture), "order_id",
             bucket_of=lambda order_id: order_bucket(order_id, buckets),
         )
         self.quarantine = AppendOnceTable(spark, f"{self.location}/quarantine", QUARANTINE, "seq")
         self.positions = AppendOnceTable(spark, f"{self.location}/positions", POSITIONS, "run")
+        self.catalog = CatalogTable(spark, self.orders, f"{self.location}/catalog")
 
     def create(self, database: str | None = None, table: str | None = None) -> None:
         """Create the database and the orders table when missing; repeatable.
 
-        An existing table keeps its rows. With ``database`` and ``table`` the
-        table's definition (types, lengths, NOT NULL columns) is also declared
-        in the catalog; its rows are read through :meth:`visible`, which
-        resolves the committed version.
+        An existing table keeps its rows. With ``database`` and ``table`` it is
+        also declared in the catalog (types, lengths, NOT NULL columns), where
+        SQL reads its current rows from then on, also after later merges.
         """
         if not self.orders.exists():
             self.orders.create_empty()
         if database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         if database and table:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({ORDERS_DDL}) "
-                f"USING parquet LOCATION '{self.location}/orders/_definition'"
-            )
+            self.catalog.declare(f"`{database}`.`{table}`", ORDERS_DDL.format(position=self.orders.schema["_last_seq"].dataType.simpleString()))
 
     def rows(self) -> DataFrame:
         """Stored rows, hidden seq columns included."""
@@ -101,7 +102,9 @@ class Warehouse:
 
     def load(self, rows: DataFrame) -> int:
         """Replace the table with ``rows`` (warehouse rows with hidden seqs)."""
-        return self.orders.commit(rows)
+        version = self.orders.commit(rows)
+        self.catalog.publish()
+        return version
 
     def touched_buckets(self, changes: DataFrame) -> list[int]:
         """Buckets holding the order ids of ``changes`` (at most one row per bucket)."""
@@ -127,6 +130,7 @@ class Warehouse:
             stored = self.orders.read(touched).select("*", bucket)
             merged = merge_orders_clustered(stored, batch.select("*", bucket), "_bucket")
             self.orders.commit(merged, replace=False, clustered=True)
+            self.catalog.publish()
         return self.rows()
 
     def set_aside(self, rejects: DataFrame, stable: bool = False) -> DataFrame:
@@ -135,6 +139,8 @@ class Warehouse:
         ``stable`` rejects come from an already written copy with one row per
         seq, so they are appended without staging them again.
         """
+        if self.by_capture:
+            rejects = rejects.withColumn("seq", F.col("seq.pos"))
         return self.quarantine.append(rejects, stable=stable)
 
     def last_position(self) -> int | None:

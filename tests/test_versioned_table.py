@@ -9,8 +9,9 @@ import uuid
 from datetime import datetime
 from decimal import Decimal
 
-import pytest
+from pyspark.sql import functions as F
 
+from changeyard.functions.order_ids import buckets_for, order_bucket
 from changeyard.schemas import WAREHOUSE_ORDERS
 from changeyard.session import new_work_dir
 from changeyard.sinks.versioned_table import AppendOnceTable
@@ -36,7 +37,7 @@ def test_merge_rewrites_only_touched_buckets(spark):
     after = dict(wh.orders._map)
     assert len(before) == 3 and set(after) == set(before)
     changed = {b for b in before if before[b] != after[b]}
-    assert changed == {0}
+    assert changed == {spark.range(1).select(order_bucket(F.lit("ORDER-1"))).first()[0]}
     rows = {r["order_id"]: (r["status"], r["_first_seq"], r["_last_seq"]) for r in wh.rows().collect()}
     assert rows == {"ORDER-1": ("shipped", 1, 9), "ORDER-2000000": ("pending", 2, 2), "odd id": ("pending", 3, 3)}
 
@@ -123,8 +124,7 @@ def test_current_version_as_a_sql_view(spark):
     assert spark.sql("SELECT status FROM orders_now").first()["status"] == "shipped"
 
 
-@pytest.mark.parametrize("limit", [0, 10000])
-def test_both_customer_filters_give_the_same_rows(spark, small_dir, limit):
+def test_only_customers_named_in_the_changes_are_looked_up(spark, small_dir):
     from changeyard.functions.conversions import clock
     from changeyard.jobs.common import order_messages
     from changeyard.jobs.warehouse import customers_named_in
@@ -134,7 +134,7 @@ def test_both_customer_filters_give_the_same_rows(spark, small_dir, limit):
     changes = order_messages(spark, small_dir)
     projected = project_messages(changes, clock("2025-01-01 00:00:00")).cache()
     customers = read_collection(spark, small_dir, "customer_docs")
-    got = sorted(tuple(r) for r in customers_named_in(projected, customers, limit).collect())
+    got = sorted(tuple(r) for r in customers_named_in(projected, customers).collect())
     named = {r["customer_id"] for r in projected.select("customer_id").collect()}
     want = sorted(tuple(r) for r in customers.collect() if r["customer_id"] in named)
     assert got == want
