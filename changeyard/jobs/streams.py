@@ -12,15 +12,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeyard.functions.order_ids import buckets_for
 from changeyard.jobs.common import DEFAULT_CLOCK, clock_column
 from changeyard.jobs.warehouse import apply_messages
 from changeyard.operators.bounded import bounded_read as take_bounded
-from changeyard.plans.warehouse import ORDERS_TOPIC, classify_messages
+from changeyard.operators.customers import customer_changes
+from changeyard.plans.warehouse import CUSTOMERS_TOPIC, ORDERS_TOPIC, classify_messages
 from changeyard.session import new_work_dir
+from changeyard.sinks.customer_rows import CustomerRows
 from changeyard.sinks.versioned_table import VersionedTable
 from changeyard.sinks.warehouse import Warehouse
 from changeyard.sources import tables as src
-from changeyard.sources.tables import read_collection, stream_table
+from changeyard.sources.tables import read_collection, read_table, stream_table
 from changeyard.streaming.warehouse_stream import (
     customers_from,
     run_until_done,
@@ -30,6 +33,9 @@ from changeyard.streaming.warehouse_stream import (
 
 Clock = str | datetime
 
+# Files of an exported log that a micro-batch reads at most, so that the first one isn't the whole backlog.
+FILES_PER_BATCH = 200
+
 
 def _copy_stream(stream: DataFrame, folder: str, checkpoint: str) -> None:
     query = (
@@ -63,9 +69,9 @@ def read_topic(
 def run_warehouse_stream(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The warehouse kept current by a stream over the orders topic."""
     work = new_work_dir(spark, "warehouse-stream")
-    warehouse = Warehouse(spark, f"{work}/warehouse")
+    warehouse = Warehouse(spark, f"{work}/warehouse", buckets_for(read_topic_table(spark, source_dir).count()))
     query = start_warehouse_stream(
-        topic_stream(spark, source_dir),
+        topic_stream(spark, source_dir, max_files_per_trigger=FILES_PER_BATCH),
         warehouse,
         customers_from(source_dir),
         f"{work}/checkpoint",
@@ -75,6 +81,27 @@ def run_warehouse_stream(spark: SparkSession, source_dir: str, now: Clock = DEFA
     return warehouse.visible()
 
 
+def stream_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored warehouse with customer changes carried into their orders as they arrive.
+
+    A row takes the name and tier of its customer's latest change, unless the
+    order itself changed later. Everything else stays as it is.
+    """
+    work, stored = new_work_dir(spark, "customer-stream"), read_table(spark, source_dir, "warehouse_orders")
+    warehouse = Warehouse(spark, f"{work}/warehouse", buckets_for(stored.count()))
+    warehouse.load(stored)
+    rows = CustomerRows(warehouse)
+    changes = topic_stream(spark, source_dir, (CUSTOMERS_TOPIC,), FILES_PER_BATCH)
+    query = (
+        changes.writeStream.foreachBatch(lambda batch, _: rows.apply(customer_changes(batch.select("seq", "value"))))
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_done(query)
+    return warehouse.visible()
+
+
 def stream_outcome_counts(spark: SparkSession, source_dir: str, now: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Running message counts per outcome, kept in the stream's checkpoint.
 
@@ -139,7 +166,7 @@ def backfill_then_stream(
     if cut is None:
         cut = median_seq(spark, source_dir)
     work = new_work_dir(spark, "backfill-stream")
-    warehouse = Warehouse(spark, f"{work}/warehouse")
+    warehouse = Warehouse(spark, f"{work}/warehouse", buckets_for(read_topic_table(spark, source_dir).count()))
     warehouse.create()
     messages = read_topic_table(spark, source_dir).where(F.col("seq") <= F.lit(cut))
     apply_messages(
@@ -153,7 +180,7 @@ def backfill_then_stream(
     warehouse.record_position(cut)
     start = warehouse.last_position()
     query = start_warehouse_stream(
-        topic_stream(spark, source_dir, after_seq=start),
+        topic_stream(spark, source_dir, max_files_per_trigger=FILES_PER_BATCH, after_seq=start),
         warehouse,
         customers_from(source_dir),
         f"{work}/checkpoint",

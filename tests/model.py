@@ -127,11 +127,18 @@ def first_match(customers: list[dict]) -> dict:
     return best
 
 
-def classify(folder: str) -> list[dict]:
+def capture_ordered(messages: list[dict]) -> list[dict]:
+    """Messages of a log with several partitions, numbered by ``seq`` in the order they were captured in."""
+    captured = {m["pos"]: when(text((parse(m["value"]) or {}).get("timestamp"))) or datetime.min for m in messages}
+    ordered = sorted(messages, key=lambda m: (captured[m["pos"]], m["ts"], m["pos"]))
+    return [{**m, "seq": place} for place, m in enumerate(ordered)]
+
+
+def classify(folder: str, messages: list[dict] | None = None) -> list[dict]:
     """One dict per orders message: seq, outcome and the checked change."""
     lookup = first_match(load(folder, "customer_docs"))
     out = []
-    for m in load(folder, "topic_messages"):
+    for m in messages or load(folder, "topic_messages"):
         if m["topic"] != "orders-cdc":
             continue
         row = {"seq": m["seq"], "value": m["value"]}
@@ -210,8 +217,23 @@ def compact(applied: list[dict]) -> dict[str, dict]:
     return rows
 
 
-def backfill(folder: str) -> dict[str, dict]:
-    return compact([r for r in classify(folder) if r["outcome"] == "applied"])
+def backfill(folder: str, messages: list[dict] | None = None) -> dict[str, dict]:
+    return compact([r for r in classify(folder, messages) if r["outcome"] == "applied"])
+
+
+def customer_changes(folder: str) -> list[tuple]:
+    """(seq, customer_id, name, tier) of each usable change on the customers topic."""
+    out = []
+    for m in load(folder, "topic_messages"):
+        obj = parse(m["value"]) if m["topic"] == "customers-cdc" else None
+        if obj is None or obj["operation"] not in ("insert", "update") or not isinstance(obj.get("data"), dict):
+            continue
+        data = obj["data"]
+        name, fits_name = fit(text(data["name"]) if "name" in data else "Unknown", 255)
+        tier, fits_tier = fit(text(data["tier"]) if "tier" in data else "Bronze", 20)
+        if data.get("customer_id") is not None and fits_name and fits_tier:
+            out.append((m["seq"], text(data["customer_id"]), name, tier))
+    return sorted(out, key=lambda change: change[0])
 
 
 # --- capture -----------------------------------------------------------------

@@ -147,3 +147,25 @@ def test_recorded_positions_advance_across_processes(spark):
     for position in (20, 40):
         Warehouse(spark, location).record_position(position)
         assert Warehouse(spark, location).last_position() == position
+
+
+def test_sql_reads_the_current_rows_from_the_catalog(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "catalog"))
+    database = "catalog_" + wh.location[-12:]
+    wh.create(database, "orders")
+    count = f"SELECT count(*), count_if(status = 'shipped') FROM {database}.orders"
+    assert tuple(spark.sql(count).first()) == (0, 0)
+    wh.load(spark.createDataFrame([_row(f"ORDER-{i}", "pending", i, i) for i in range(9)], WAREHOUSE_ORDERS))
+    assert tuple(spark.sql(count).first()) == (9, 0)
+    # A later writer, which was not told of the catalog, keeps the table current too.
+    later = Warehouse(spark, wh.location)
+    later.merge(spark.createDataFrame([_row("ORDER-1", "shipped", 1, 20), _row("ORDER-77", "shipped", 21, 21)], WAREHOUSE_ORDERS))
+    later.create(database, "orders")
+    assert tuple(spark.sql(count).first()) == (10, 2)
+    wh = Warehouse(spark, wh.location)
+    wh.load(spark.createDataFrame([_row("ORDER-5", "pending", 1, 1)], WAREHOUSE_ORDERS))
+    assert tuple(spark.sql(count).first()) == (1, 0)
+
+
+def test_buckets_follow_the_number_of_changes():
+    assert [buckets_for(n) for n in (0, 16_000_000, 16_000_001, 5_000_000_000)] == [16, 16, 17, 5000]
