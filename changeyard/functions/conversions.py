@@ -46,9 +46,10 @@ def _without_exponent(text: Column) -> Column:
     moved = F.greatest(F.lit(-_FAR), F.least(F.lit(_FAR), F.coalesce(exponent.try_cast("long"), far)))
     # The number of digits before the point, once leading zeros are gone.
     point = F.length(digits) - F.length(fraction) + moved
-    before = F.when(point <= 0, F.lit("0")).when(point < 10, F.rpad(F.substring(digits, F.lit(1), point.cast("int")), point.cast("int"), F.lit("0")))
+    place = F.greatest(F.lit(0), F.least(F.lit(10), point)).cast("int")
+    before = F.when(place == 0, F.lit("0")).when(place < 10, F.rpad(F.substring(digits, F.lit(1), place), place, F.lit("0")))
     zeros = F.repeat(F.lit("0"), F.greatest(F.lit(0), F.least(F.lit(3), -point)).cast("int"))
-    after = F.rpad(F.concat(zeros, F.substring(digits, F.greatest(point, F.lit(0)).cast("int") + 1, F.lit(3))), 3, "0")
+    after = F.rpad(F.concat(zeros, F.substring(digits, place + 1, F.lit(3))), 3, "0")
     return F.when(digits == "", F.lit("0")).otherwise(F.concat(sign, before, F.lit("."), after))
 
 

@@ -113,8 +113,9 @@ def kafka_records_as_topic_log(records: DataFrame) -> DataFrame:
     """Kafka records (topic, partition, offset, key, value, timestamp) as a topic log.
 
     ``seq`` packs partition and offset into one number that increases with
-    arrival inside each partition, which is the order the merge needs when
-    one order's messages share a partition (key them by document id).
+    arrival inside each partition. That is the order the merge needs when one
+    order's messages share a partition (key them by document id). Otherwise
+    merge them into a warehouse in capture order, ``Warehouse(by_capture=True)``.
     """
     return records.select(
         (F.col("partition").cast("long") * F.lit(1 << KAFKA_OFFSET_BITS) + F.col("offset")).alias("seq"),

@@ -31,8 +31,7 @@ def merge_batch_function(
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        messages = batch.select("seq", "value")
-        apply_messages(spark, warehouse, messages, customers(spark), now, None)
+        apply_messages(spark, warehouse, batch.select("seq", "value", "ts"), customers(spark), now, None)
 
     return merge_batch
 
