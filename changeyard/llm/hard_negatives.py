@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeyard.llm.text import written
+from changeyard.llm.text import hashed_sample, written
 
 EVERY, POSITIVES, NEGATIVES = 100, 5, 10
 LEAST_PERCENT, MOST_PERCENT = 30, 90
@@ -98,8 +98,8 @@ class SplitPoints:
 class _Tree:
     """The table's rows by subtree and block, and the search through them."""
 
-    def __init__(self, rows: DataFrame, longest: float, width: int):
-        sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"]
+    def __init__(self, rows: DataFrame, total: int, longest: float, width: int):
+        sample = hashed_sample(rows, "vec_id", total, SAMPLE_ROWS).select("vector").toArrow()["vector"]
         top = SplitPoints(_matrix(sample, width), SPLIT_POINTS, longest)
         points = len(top.points)
 
@@ -204,12 +204,12 @@ def hard_negatives(embeddings: DataFrame, every: int = EVERY, positives: int = P
     rows = written(rows.groupBy("vec_id").agg(F.min("row").alias("row")).select("vec_id", "row.*"), "vectors")
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     is_anchor = F.col("vec_id") % every == 0
-    size = rows.agg(F.max(length).alias("longest"), F.max(F.size("vector")).alias("width"), F.count_if(is_anchor).alias("anchors")).first()
+    size = rows.agg(F.max(length).alias("longest"), F.max(F.size("vector")).alias("width"), F.count("*").alias("total"), F.count_if(is_anchor).alias("anchors")).first()
     schema = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
     if not size["anchors"]:
         return embeddings.sparkSession.createDataFrame([], schema)
 
-    tree, teams = _Tree(rows, size["longest"], size["width"]), -(-size["anchors"] // TEAM_ANCHORS)
+    tree, teams = _Tree(rows, size["total"], size["longest"], size["width"]), -(-size["anchors"] // TEAM_ANCHORS)
     anchors = tree.rows.where(is_anchor).withColumnRenamed("vec_id", "anchor")
     everything = anchors.select("anchor", F.lit(0).cast("long").alias("place"), F.lit(-NO_BOUND).alias("low"), F.lit(NO_BOUND).alias("high"))
     alike = written(tree.best(anchors, everything, teams, positives, True).select("anchor", F.col("vec_id").alias("place"), F.col("score").alias("positive_score")), "positives")

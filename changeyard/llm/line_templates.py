@@ -1,7 +1,8 @@
 """Drop boilerplate lines by a tree of line templates.
 
 A line is filed by its number of words and then by its leading words, with
-words that hold a digit generalised to a wildcard. Lines that meet in a leaf
+words that hold a digit generalised to a wildcard if enough others remain to
+tell the line by. Lines that meet in a leaf
 and differ in few places are alike: one template with wildcards where they
 differ. A line is boilerplate if it and the lines like it are found in many
 documents, and goes.
@@ -23,13 +24,21 @@ LEADING_WORDS = 3
 BLOCK_LINES = 500
 SAME_WORDS = 0.7
 MIN_DOCUMENTS = 10
+CONSTANT_WORDS = 2
+_LETTER = re.compile(rb"[A-Za-z\x80-\xFF]")
+_DIGIT = re.compile(rb"[0-9]")
 _VARIABLE = re.compile(rb"\S*[0-9]\S*")
 
 
 def generalise(line: bytes) -> bytes:
-    """The line's words joined by single blanks, those with a digit as ``*``."""
-    words = b" ".join(line.split())
-    return _VARIABLE.sub(b"*", words) if any(d in words for d in b"0123456789") else words
+    """The line's words joined by single blanks, those with a digit as ``*`` if CONSTANT_WORDS others have a letter."""
+    words = line.split()
+    if not _DIGIT.search(line):
+        return b" ".join(words)
+    constant = [w for w in words if not _VARIABLE.match(w)]
+    if len(constant) < len(words) and sum(map(bool, map(_LETTER.search, constant))) >= CONSTANT_WORDS:
+        return b" ".join([b"*" if _VARIABLE.match(w) else w for w in words])
+    return b" ".join(words)
 
 
 def like_documents(lines: list[bytes], docs: list[list[int]], asks: np.ndarray, gives: np.ndarray, enough: int) -> Iterator[tuple[int, set[int]]]:

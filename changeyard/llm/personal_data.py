@@ -21,7 +21,8 @@ from changeyard.llm.text import chunks, documents
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST_SPAN = 4
-SAMPLE_DOCUMENTS = 4000
+PIECE_WORDS, OVERLAP_WORDS = 256, 16
+SAMPLE_DOCUMENTS, SAMPLE_BYTES = 4000, 1 << 15
 ROUNDS = 12
 SURE = 0.95
 
@@ -33,6 +34,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CLUE = re.compile(r"[0-9@]")
+_WORD = re.compile(r"\S+")
 
 
 def _digits(text: str) -> str:
@@ -71,18 +73,32 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
-def regions(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Words around each digit or at sign, as places without surrounding punctuation. Regions don't overlap."""
+def regions(text: str) -> Iterator[tuple[list[tuple[int, int]], int, int]]:
+    """Words that spans could consist of, as places without surrounding punctuation.
+
+    A region starts with a digit or at sign and ends where so many words have
+    neither that no span crosses them. A long one comes in pieces, which
+    overlap; of each piece, the spans that start in the given range count.
+    """
     done = 0
     while clue := _CLUE.search(text, done):
-        start, end = max(done, clue.start() - 48), min(len(text), clue.start() + 80)
-        words = []
-        for m in re.finditer(r"\S+", text[start:end]):
+        start = clue.start()
+        while start > done and not text[start - 1].isspace():
+            start -= 1
+        words, last = [], 0
+        for m in _WORD.finditer(text, start):
             own = m[0].rstrip(".,;:!?\"'")
             if own:
-                words.append((start + m.start(), start + m.start() + len(own)))
-        yield words
-        done = end
+                words.append((m.start(), m.start() + len(own)))
+            if _CLUE.search(own):
+                last = len(words)
+            done = m.end()
+            if len(words) - last >= LONGEST_SPAN - 1:
+                break
+        words = words[:last]
+        for first in range(0, len(words), PIECE_WORDS):
+            before = max(0, first - OVERLAP_WORDS)
+            yield words[before : first + PIECE_WORDS + OVERLAP_WORDS], first - before, first - before + PIECE_WORDS
 
 
 def span_features(text: str, words: int) -> list[str]:
@@ -125,10 +141,10 @@ class SpanField:
     def spans(self, text: str) -> list[Span]:
         """Spans that the model is sure of. As each has most of the probability, no two overlap."""
         found = []
-        for words in regions(text):
+        for words, low, high in regions(text):
             segments = self.candidates(text, words)
             for (first, end, kind, _), p in zip(segments, self.probabilities(len(words), segments)):
-                if kind and p >= SURE:
+                if kind and p >= SURE and low <= first < high and not (found and words[first][0] < found[-1][2]):
                     found.append((kind, words[first][0], words[end - 1][1]))
         return found
 
@@ -139,7 +155,7 @@ def train(texts: list[str], rounds: int = ROUNDS) -> SpanField:
     examples = []
     for text in texts:
         known = {(start, end): kind for kind, start, end in pattern_spans(text)}
-        for words in regions(text):
+        for words, _, _ in regions(text):
             segments = field.candidates(text, words)
             right = [kind is not None and known.get((words[first][0], words[end - 1][1])) == kind for first, end, kind, _ in segments]
             examples.append((len(words), segments, right))
@@ -177,9 +193,9 @@ def find_personal_data(docs: DataFrame, field: SpanField) -> DataFrame:
 
 
 def sample_texts(docs: DataFrame, most: int = SAMPLE_DOCUMENTS) -> list[str]:
-    """At most ``most`` texts to learn from, a random choice that every run repeats."""
+    """At most ``most`` texts of SAMPLE_BYTES or less to learn from, a random choice that every run repeats."""
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.col("text").rlike("[0-9@]"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.col("text").rlike("[0-9@]") & (F.octet_length("text") <= SAMPLE_BYTES))
     return [row.text for row in texts.orderBy("doc_id", "text").select("text").toLocalIterator()]
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeyard.llm.text import chunks, written
+from changeyard.llm.text import chunks, hashed_sample, written
 
 SHORTEST, LEAST = 5, 3
 SAMPLE_WORDS = 1 << 16
@@ -176,7 +176,7 @@ def spelling_variants(words: DataFrame) -> DataFrame:
     """
     words = written(words.select("word", "n").where("word <> ''"), "words")
     total = words.count()
-    sample = words.orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).select("word").toPandas()["word"]
+    sample = hashed_sample(words, "word", total, SAMPLE_WORDS).select("word").toPandas()["word"]
     trees: dict[int, _Split | int] = {}
     for length, some in sample.groupby(sample.str.len()):
         leaf_words = max(1, CELL_WORDS * len(sample) // total)

@@ -69,11 +69,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     in a document with a smaller doc_id, or earlier in the same one. What is
     repeated is judged on the input. Kept words are joined by one blank. Null
     texts have no words and give an empty text. Rows that share a doc_id are
-    taken for copies of one document. Other columns are left out.
+    taken for copies of one document. Rows without one are compared with none
+    and keep all their words. Other columns are left out.
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) | 1
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    blocks = texts.withColumn("block", F.pmod("doc_id", F.lit(n)))
+    blocks = texts.withColumn("block", F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(n)))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -98,7 +99,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         marked, at = marked[order], at[order]
         found = []
         for doc, text in zip(docs["doc_id"].to_pylist(), docs["text"]):
-            own = at[np.searchsorted(marked, doc) : np.searchsorted(marked, doc, "right")]
+            own = [] if doc is None else at[np.searchsorted(marked, doc) : np.searchsorted(marked, doc, "right")]
             if len(own):
                 hashes = window_hashes(word_hashes((text.as_py() or b"").split()), PHRASE)
                 near = np.zeros(len(hashes) + _SPAN, bool)
@@ -126,7 +127,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         n_words, n_removed, kept = [], [], []
         for doc, text in zip(docs["doc_id"].to_pylist(), docs["text"]):
             words = (text.as_py() or b"").split()
-            own = at[np.searchsorted(doc_of, doc) : np.searchsorted(doc_of, doc, "right")]
+            own = at[:0] if doc is None else at[np.searchsorted(doc_of, doc) : np.searchsorted(doc_of, doc, "right")]
             own = own[own <= len(words) - PHRASE]
             if len(own):
                 edges = np.bincount(own, minlength=len(words) + 1) - np.bincount(own + PHRASE, minlength=len(words) + 1)
@@ -139,7 +140,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         return pa.table({"doc_id": docs["doc_id"], "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "text": pa.array(kept, pa.binary())})
 
     packed = "doc binary, at binary"
-    marks = texts.mapInArrow(anchors, f"part long, hash binary, {packed}").groupBy("part").applyInArrow(repeated, f"block long, {packed}")
+    marks = texts.where("doc_id is not null").mapInArrow(anchors, f"part long, hash binary, {packed}").groupBy("part").applyInArrow(repeated, f"block long, {packed}")
     near = written(
         blocks.groupBy("block").cogroup(written(marks, "repeated-anchors").groupBy("block")).applyInArrow(phrases, f"part long, block long, hash binary, {packed}"),
         "phrases",

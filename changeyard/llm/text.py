@@ -34,6 +34,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def hashed_sample(rows: DataFrame, key: str, total: int, most: int) -> DataFrame:
+    """About ``most`` of ``total`` rows or all if fewer, chosen by a hash of their key, so that every run takes the same."""
+    if total <= most:
+        return rows
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < F.lit((most << 40) // total))
+
+
 def written(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written to a new folder of the shared work folder and read back.
 

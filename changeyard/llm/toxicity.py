@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from changeyard.llm.text import chunks, documents, word_hashes
 
-SAMPLE_DOCUMENTS = 8000
+SAMPLE_DOCUMENTS, SAMPLE_BYTES = 8000, 1 << 15
 FEATURE_BITS = 20
 FEATURES_KEPT = 4000
 ROUNDS = 300
@@ -40,7 +40,11 @@ def word_features(words: list[bytes]) -> np.ndarray:
 
 @dataclass
 class SentenceModel:
-    """Weights by feature; a sentence's log odds are the bias plus those of its words."""
+    """Weights by feature; a sentence's log odds are the bias plus those of its words.
+
+    What a sentence without any evidence would have is taken off its
+    probability, so that clean sentences never add up, however many there are.
+    """
 
     weights: np.ndarray
     bias: float
@@ -54,7 +58,9 @@ class SentenceModel:
         new = list({w for s in words for w in s if w not in known})
         known.update(zip(new, self.weights[word_features(new)].sum(1).tolist()))
         odds = np.array([self.bias + sum(map(known.__getitem__, s)) for s in words])
-        return 1 / (1 + np.exp(-np.clip(odds, -30, 30))), np.array([len(s) for s in split], np.int64)
+        none = 1 / (1 + np.exp(-self.bias))
+        scores = np.maximum(0, 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - none) / (1 - none)
+        return scores, np.array([len(s) for s in split], np.int64)
 
 
 def noisy_or(scores: np.ndarray, per_text: np.ndarray) -> np.ndarray:
@@ -106,9 +112,10 @@ def train(docs: list[tuple[bytes | None, int]]) -> SentenceModel:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> list[tuple[bytes | None, int]]:
-    """At most ``most`` labelled texts, a random choice that every run repeats; unlabelled rows are left out."""
+    """At most ``most`` labelled texts of SAMPLE_BYTES or less, a random choice that every run repeats; unlabelled rows are left out."""
     chosen = labels.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    found = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.octet_length(F.coalesce("text", F.lit(b""))) <= SAMPLE_BYTES)
+    found = texts.join(F.broadcast(chosen), "doc_id")
     return [(row.text and bytes(row.text), int(row.toxic)) for row in found.orderBy(F.xxhash64("doc_id")).select("text", "toxic").toLocalIterator()]
 
 
