@@ -55,12 +55,28 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
-    """One bit per cell of SKETCH_BITS: whether an odd number of the shingles falls there.
+    """One bit per cell: whether an odd number of the shingles falls there.
 
     Sketches differ in no more bits than the sets have elements of their own,
-    which bounds the overlap from above.
+    which bounds the overlap from above. There are SKETCH_BITS cells, or for
+    longer texts the next power of two above their shingles, so that the bound
+    is as sharp for them.
     """
-    return np.packbits(np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+    bits = max(SKETCH_BITS, 1 << len(shingles).bit_length())
+    return np.packbits(np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def _short_sketches(sketches: list[bytes]) -> np.ndarray:
+    """All sketches folded to SKETCH_BITS, as rows."""
+    folded = [np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, SKETCH_BITS // 64)) for s in sketches]
+    return np.array(folded, np.uint64).reshape(-1, SKETCH_BITS // 64)
+
+
+def _apart(a: bytes, b: bytes) -> int:
+    """In how many bits two sketches differ, the longer one folded to the length of the other."""
+    a, b = sorted((a, b), key=len)
+    longer = np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, len(a) // 8))
+    return int(np.bitwise_count(longer ^ np.frombuffer(a, np.uint64)).sum())
 
 
 def _profile(docs: DataFrame) -> DataFrame:
@@ -156,8 +172,7 @@ def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("sketch_a", "sketch_b"))
-            apart = np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
+            apart = np.array([_apart(x, y) for x, y in zip(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist())], np.int64)
             room = apart * (100 + PERCENT) <= batch["both"].to_numpy() * (100 - PERCENT)
             yield batch.select(["a", "b"]).filter(pa.array(room))
 
@@ -226,7 +241,8 @@ def _each_other(runs: DataFrame, nodes: DataFrame, spanning: bool) -> DataFrame:
     def multiply(table: pa.Table) -> pa.Table:
         table = table.sort_by([("run", "ascending"), ("node", "ascending")])
         run, node, n, component, block, low, high = (table[c].to_numpy() for c in ("run", "node", "n", "component", "block", "low", "high"))
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(table), -1)
+        sketches = table["sketch"].to_pylist()
+        sketch = _short_sketches(sketches)
         component, n = component.copy(), n.astype(np.int64)
         starts = np.flatnonzero(np.r_[True, run[1:] != run[:-1]])
         a, b = [], []
@@ -237,6 +253,8 @@ def _each_other(runs: DataFrame, nodes: DataFrame, spanning: bool) -> DataFrame:
                 own = own[PERCENT * np.maximum(n[own], n[i]) <= 100 * np.minimum(n[own], n[i])]
                 apart = np.bitwise_count(sketch[own] ^ sketch[i]).sum(1, dtype=np.int64)
                 own = own[apart * (100 + PERCENT) <= (n[own] + n[i]) * (100 - PERCENT)]
+                if len(sketches[i]) > SKETCH_BITS // 8:
+                    own = own[[_apart(sketches[i], sketches[j]) * (100 + PERCENT) <= (n[j] + n[i]) * (100 - PERCENT) for j in own]] if len(own) else own
                 if spanning and len(own):
                     joined, first = np.unique(component[own], return_index=True)
                     own = own[first]
