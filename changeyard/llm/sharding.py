@@ -111,10 +111,10 @@ def place_records(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     )
 
 
-def document_records(docs: DataFrame) -> DataFrame:
-    """Id, size, text checksum and virtual slot of every document."""
+def document_records(docs: DataFrame, *carried: Column) -> DataFrame:
+    """Id, size, text checksum and virtual slot of every document, and any ``carried`` columns."""
     return docs.select(
-        "doc_id", record_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+        *carried, "doc_id", record_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     ).withColumn("virtual_slot", virtual_slot(F.coalesce("doc_id", F.lit(-1))))
 
 
@@ -129,6 +129,17 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, slot_map: DataFrame |
     return place_records(records, slot_map or assign_slots(slot_sizes(records), shards))
 
 
+def sharded_corpus(docs: DataFrame, shards: int = SHARDS, slot_map: DataFrame | None = None) -> DataFrame:
+    """The documents with all their columns, and the ``shard`` and ``slot`` of :func:`shard_documents`.
+
+    Columns of these two names are replaced.
+    """
+    records = document_records(docs, F.struct("*").alias("document"))
+    placed = place_records(records, slot_map or assign_slots(slot_sizes(records), shards))
+    kept = [F.col("document")[name].alias(name) for name in docs.columns if name not in ("shard", "slot")]
+    return placed.select(*kept, "shard", "slot")
+
+
 def balanced_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes."""
     return shard_documents(documents(spark, corpus_dir)).select(
