@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFr
 
 def assign_shards(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Give every document of the mix its shard and its place there."""
-    return sharding.shard_documents(docs)
+    return sharding.sharded_corpus(docs)
 
 
 STAGES = [
@@ -47,7 +47,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every stage in turn, from the corpus's documents to their shards."""
+    """Every stage in turn: the documents worth training on, with all their columns, in shards."""
     docs = documents(spark, corpus_dir)
     for name, stage in STAGES[:-1]:
         docs = written(stage(spark, docs, corpus_dir), name.replace(" ", "-"))
