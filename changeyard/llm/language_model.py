@@ -8,7 +8,9 @@ bytes before it alone, so it is computed once for each such string.
 
 Neither the trie nor the vocabulary fits one machine at scale. Documents are
 dealt into blocks; each block sends the keys it holds with their counts, and
-gets back the totals and costs of just these keys.
+gets back the totals and costs of just these keys. Only the estimates for
+contexts of up to two bytes, at most 2^24, are gathered and shared by all tasks;
+the subtrees above them are dealt by three bytes, so that a common pair spreads.
 """
 
 from __future__ import annotations
@@ -23,7 +25,9 @@ from pyspark.sql import functions as F
 from changeyard.llm.text import documents, word_hashes, written
 
 ORDER = 5
+SHARED_ORDER = 2
 CHUNK = 2 << 20
+BLOCK_BYTES = 32 << 20
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text among word hashes
 _WORDS, _GRAMS = 0, 1
 
@@ -72,26 +76,49 @@ def _count(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, np.bincount(where, weights, len(distinct)).astype(np.int64)
 
 
-def symbol_costs(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each gram's last byte after the others; ``keys`` are sorted and hold whole contexts.
+def estimates(keys: np.ndarray, counts: np.ndarray, orders: range, shorter: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each gram of the longest of ``orders`` and the probability of its last byte after the others.
 
-    From the shortest context within the subtree upwards, a context with n
-    symbols of d kinds codes a known symbol with count / (n + d) and escapes
-    with d / (n + d); the escaped mass is spread over the symbols it has not
-    seen, in proportion to the shorter context's estimate.
+    ``keys`` hold whole contexts, and ``shorter`` is the result for the order
+    before the first. From there upwards, a context with n symbols of d kinds
+    codes a known symbol with count / (n + d) and escapes with d / (n + d); the
+    escaped mass is spread over the symbols it has not seen, in proportion to
+    the shorter context's estimate.
     """
-    lower_keys, lower = np.empty(0, np.int64), np.empty(0)
-    for order in range(2, ORDER + 1):
+    for order in orders:
         own, place = np.unique(keys & ((1 << (8 * order + 8)) - 1), return_inverse=True)
         seen = np.bincount(place, counts, len(own))
         contexts, context = np.unique(own >> 8, return_inverse=True)
         total, kinds = np.bincount(context, seen), np.bincount(context, seen > 0)
-        short = np.full(len(own), 1 / 256) if order == 2 else lower[np.searchsorted(lower_keys, own & ((1 << (8 * order)) - 1))]
+        short = np.full(len(own), 1 / 256) if shorter is None else shorter[1][np.searchsorted(shorter[0], own & ((1 << (8 * order)) - 1))]
         excluded = np.bincount(context, short * (seen > 0))
         escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
         spread = escape[context] * short / np.maximum(1 - excluded[context], 1e-9)
-        lower_keys, lower = own, np.where(seen > 0, seen / np.maximum(total + kinds, 1)[context], np.minimum(spread, 1.0))
-    return np.log10(np.maximum(lower[np.searchsorted(lower_keys, keys)], 1e-12))
+        shorter = own, np.where(seen > 0, seen / np.maximum(total + kinds, 1)[context], np.minimum(spread, 1.0))
+    return shorter
+
+
+def shared_estimates(texts: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], int]:
+    """The estimates for contexts of up to SHARED_ORDER bytes, and the number of symbols in all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = 1 << (8 * SHARED_ORDER + 8)
+        learned, met, symbols = np.zeros(size, np.int64), np.zeros(size, bool), 0
+        for batch in batches:
+            learns = ~pa.Table.from_batches([batch])["held_out"].to_numpy()
+            for rows, texts in _text_chunks(batch):
+                if texts:
+                    keys, sizes = grams(texts)
+                    keys &= size - 1
+                    met[keys] = True
+                    np.add.at(learned, keys[np.repeat(learns[rows], sizes)], 1)
+                    symbols += len(keys)
+        found = np.flatnonzero(met)
+        yield pa.record_batch({"gram": np.r_[found, -1], "n": np.r_[learned[found], symbols]})
+
+    counted = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow().sort_by("gram")
+    keys, counts = counted["gram"].to_numpy(), counted["n"].to_numpy()
+    return estimates(keys[1:], counts[1:], range(SHARED_ORDER + 1)), int(counts[:1].sum())
 
 
 def _dealt(kind: int, block: int, keys: np.ndarray, counts: np.ndarray, part: np.ndarray) -> Iterator[tuple]:
@@ -110,11 +137,11 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     count in lower case. Null texts are empty: one token, the end. With
     nothing to learn from, every symbol is equally likely.
     """
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = docs.select(
-        F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(n)).cast("int").alias("block"),
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"), held_out.alias("held_out"),
-    )
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"), held_out.alias("held_out"))
+    shared, symbols = shared_estimates(texts.select("text", "held_out"))
+    n = max(parts, -(-symbols // BLOCK_BYTES))
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(n)).cast("int")).repartition(n, "block")
 
     def gather(table: pa.Table) -> pa.Table:
         block, learned = table["block"][0].as_py(), ~table["held_out"].to_numpy()
@@ -126,14 +153,14 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         out = []
         for kind, found in counted.items():
             keys, counts = _count(*(np.concatenate(x) for x in zip(*found)))
-            near = (keys >> 8) & 0xFFFF if kind == _GRAMS else keys & 0xFFFFFFFF
-            out += _dealt(kind, block, keys, counts, (near * 40503 >> 4) % n)
+            near = (keys >> 8) & 0xFFFFFF if kind == _GRAMS else keys & 0xFFFFFFFF
+            out += _dealt(kind, block, keys, counts, (near * 40503 >> 4) % parts)
         return pa.table([pa.array(c) for c in zip(*out)], ["kind", "part", "block", "keys", "counts"])
 
     def settle(table: pa.Table) -> pa.Table:
         kind, held = table["kind"][0].as_py(), [np.frombuffer(k, np.int64) for k in table["keys"].to_pylist()]
         keys, counts = _count(np.concatenate(held), np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32))
-        values = counts.astype(np.float64) if kind == _WORDS else symbol_costs(keys, counts)
+        values = counts if kind == _WORDS else np.log10(np.maximum(estimates(keys, counts, range(SHARED_ORDER + 1, ORDER + 1), shared)[1], 1e-12))
         words = kind == _WORDS
         rows = {
             "kind": [kind] * (len(held) + 1), "block": [*table["block"].to_pylist(), None], "keys": [*(k.tobytes() for k in held), None],
@@ -172,7 +199,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             {"doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": n_tokens, "n_known": known, "train_tokens": np.full(len(known), n_train), "base_score": base, "score": total}
         )
 
-    return blocks.groupBy("block").cogroup(back.where("block is not null").groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(back.where("block is not null").repartition(n, "block").groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 

@@ -132,7 +132,7 @@ def test_symbol_costs_are_probabilities():
     context = keys[0] >> 8 << 8
     every = [k for k in range(context, context + 256)]
     keys, counts = language_model._count([*keys, *every], [*counts, *[0] * 256])
-    own = 10 ** language_model.symbol_costs(keys, counts)[(keys >> 8 << 8) == context]
+    own = language_model.estimates(keys, counts, range(language_model.ORDER + 1))[1][(keys >> 8 << 8) == context]
     assert own.sum() == pytest.approx(1, abs=0.02)
 
 
