@@ -2,10 +2,10 @@
 
 A line is filed by its number of words and then by its leading words, with
 words that hold a digit generalised to a wildcard if enough others remain to
-tell the line by. Lines that meet in a leaf
-and differ in few places are alike: one template with wildcards where they
-differ. A line is boilerplate if it and the lines like it are found in many
-documents, and goes.
+tell the line by. In a leaf of the tree, words that few lines share at their
+place are variable fields: they turn into wildcards, the rarest first, and each
+step gives a template. A line whose template is found in many documents is
+boilerplate, and goes.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from changeyard.llm.text import chunks, documents, written
 
 LEADING_WORDS = 3
-BLOCK_LINES = 500
 SAME_WORDS = 0.7
 MIN_DOCUMENTS = 10
 CONSTANT_WORDS = 2
@@ -41,19 +40,21 @@ def generalise(line: bytes) -> bytes:
     return b" ".join(words)
 
 
-def like_documents(lines: list[bytes], docs: list[list[int]], asks: np.ndarray, gives: np.ndarray, enough: int) -> Iterator[tuple[int, set[int]]]:
-    """For each asking line of a leaf its place and documents of the giving lines like it, all or at least ``enough``."""
-    codes: dict[bytes, int] = {}
-    words = np.array([[codes.setdefault(w, len(codes)) for w in line.split(b" ")] for line in lines], np.int32)
-    givers = np.flatnonzero(gives)
-    given = words[givers]
-    for i in np.flatnonzero(asks):
-        found: set[int] = set()
-        for j in givers[(given == words[i]).sum(1) >= SAME_WORDS * words.shape[1]]:
-            found.update(docs[j])
-            if len(found) >= enough:
-                break
-        yield i, found
+def template_steps(counts: np.ndarray, places: np.ndarray, n_words: int) -> Iterator[tuple[int, int]]:
+    """Least count of a kept word and hash of what is kept, for every template of one line.
+
+    ``counts`` and ``places`` describe the words that may stay, besides the
+    leading ones. Words of equal count go together, and SAME_WORDS of the line stay.
+    """
+    order = np.argsort(counts, kind="stable")
+    counts = np.append(counts[order], np.iinfo(np.int64).max)
+    left = np.append(np.cumsum(places[order][::-1])[::-1], 0)
+    most = LEADING_WORDS + len(places) - SAME_WORDS * n_words
+    for i in range(len(counts)):
+        if i > most:
+            break
+        if i == 0 or counts[i] > counts[i - 1]:
+            yield int(counts[i]), int(left[i])
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -80,67 +81,99 @@ def _keyed(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"key": F.xxhash64("line"), "leaf": leaf})
 
 
-def _recurring(dealt: DataFrame, enough: int) -> DataFrame:
-    """Keys of asking lines that have ``enough`` documents among the giving lines they meet in any task."""
+def _with_counts(counted: DataFrame, min_documents: int) -> DataFrame:
+    """Lines that share a leaf with others, with the words after the leading ones that ``min_documents`` documents may share.
 
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("leaf")
-        leaf, asks, gives, keys = (table[c].to_numpy() for c in ("leaf", "asks", "gives", "key"))
-        lines, docs = table["line"].to_pylist(), table["docs"].to_pylist()
-        starts, out = np.flatnonzero(np.r_[True, leaf[1:] != leaf[:-1]]), []
-        for start, end in zip(starts, np.r_[starts[1:], len(leaf)]):
-            own = slice(start, end)
-            out += [(keys[start + i], d) for i, found in like_documents(lines[own], docs[own], asks[own], gives[own], enough) for d in found]
-        return pa.table({"key": pa.array([k for k, _ in out], pa.int64()), "doc_id": pa.array([d for _, d in out], pa.int64())})
-
-    met = dealt.groupBy("part", "asking", "giving").applyInArrow(compare, "key long, doc_id long")
-    return met.distinct().groupBy("key").count().where(F.col("count") >= enough).select("key")
+    Of each such word the place in the line ``at``, the count ``n`` over the
+    leaf's lines and a hash of leaf, place and word are given. Lines with too
+    few of them for any template are left out.
+    """
+    few = F.size("docs") < min_documents
+    leaves = counted.groupBy("leaf").agg(F.sum(F.size("docs")).alias("all"), F.count("*").alias("lines"), F.count_if(few).alias("open"))
+    mixed = leaves.where((F.col("all") >= min_documents) & (F.col("lines") > 1) & (F.col("open") > 0)).select("leaf")
+    rows = counted.join(mixed, "leaf").withColumn("words", F.split(F.col("line").cast("string"), " "))
+    later = F.slice("words", LEADING_WORDS + 1, F.greatest(F.lit(0), F.size("words") - LEADING_WORDS))
+    words = rows.select("key", "leaf", F.size("docs").alias("n"), F.posexplode(later).alias("at", "word"))
+    words = words.select("key", "at", "n", F.xxhash64("leaf", "at", "word").alias("place"))
+    shared = words.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents)
+    known = words.drop("n").join(shared, "place").groupBy("key").agg(F.collect_list(F.struct("at", "n", "place")).alias("shared"))
+    found = rows.withColumn("n_words", F.size("words")).drop("words").join(known, "key", "left")
+    return found.where(LEADING_WORDS + F.coalesce(F.size("shared"), F.lit(0)) >= SAME_WORDS * F.col("n_words"))
+
+
+def _columns(shared: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places in the line, counts and hashes of a line's shared words."""
+    values = shared.values
+    if values is None:
+        return np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+    return tuple(values.field(c).to_numpy() for c in ("at", "n", "place"))
 
 
 def recurring_lines(lines: DataFrame, keyed: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Hashes of the generalised lines that occur, or whose like do, in ``min_documents`` documents or more.
+    """``(key, template)`` of the generalised lines whose template occurs in ``min_documents`` documents or more.
 
     ``keyed`` holds the hashes of all ``lines``; only lines of leaves with
-    enough of them are read as text. Equal lines are put together before they
-    are compared, with no more documents than are needed to decide. A large
-    leaf is cut into blocks of about BLOCK_LINES. Its lines are first compared
-    within their block, which settles those of common templates; the others
-    are then compared with every block, each pair of blocks in one task.
+    enough of them are read as text. Equal lines are put together first, with
+    no more documents than are needed to decide. Of a line's templates, the one
+    with the fewest wildcards is given. Words and templates are only counted,
+    never compared with each other, so a leaf may have any size.
     """
     busy = written(keyed.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"), "busy-leaves")
     found_in = _keyed(lines.where("doc_id is not null")).join(busy, "leaf").groupBy("key", "doc_id").agg(F.first("line").alias("line"), F.first("leaf").alias("leaf"))
     needed = found_in.withColumn("nth", F.row_number().over(Window.partitionBy("key").orderBy("doc_id"))).where(F.col("nth") <= min_documents)
     counted = written(needed.groupBy("key").agg(F.first("line").alias("line"), F.first("leaf").alias("leaf"), F.collect_list("doc_id").alias("docs")), "distinct-lines")
+    candidates = written(_with_counts(counted, min_documents), "template-lines")
 
-    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    leaves = counted.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks"), F.sum(F.size("docs")).alias("all")).where(F.col("all") >= min_documents)
-    placed = counted.join(leaves.drop("all"), "leaf").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
-    part = F.when(F.col("blocks") == 1, F.pmod("leaf", F.lit(4 * parts))).otherwise(F.col("leaf"))
-    within = placed.withColumns({"part": part, "asking": F.col("block"), "giving": F.col("block"), "asks": F.lit(True), "gives": F.lit(True)})
-    found = written(_recurring(within, min_documents), "recurring-lines")
-
-    large = placed.where("blocks > 1").withColumns({"part": F.col("leaf"), "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
-    side = lambda rows, asks: rows.select(
-        "part", "leaf", "key", "line", "docs", F.col("block" if asks else "other").alias("asking"), F.col("other" if asks else "block").alias("giving"),
-        F.lit(asks).alias("asks"), F.lit(not asks).alias("gives"),
-    )
-    open_lines = large.join(found, "key", "left_anti")
-    asked = open_lines.select("leaf", F.col("block").alias("asking")).distinct()
-    givers = side(large, False).join(asked, ["leaf", "asking"], "left_semi")
-    return found.union(_recurring(side(open_lines, True).unionByName(givers), min_documents))
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (row, least, kept)
+                for row, (shared, n_words) in enumerate(zip(batch["shared"], batch["n_words"].to_pylist()))
+                for least, kept in template_steps(*_columns(shared)[1:], n_words)
+            ]
+            row, least, kept = (np.array(c, np.int64) for c in (zip(*rows) if rows else ((), (), ())))
+            taken = batch.select(["key", "leaf", "docs"]).take(pa.array(row))
+            yield pa.record_batch([*taken.columns, pa.array(least), pa.array(kept)], ["key", "leaf", "docs", "least", "kept"])
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for line, shared, least in zip(batch["line"].to_pylist(), batch["shared"], batch["least"].to_pylist()):
+                at, n, _ = _columns(shared)
+                kept = {*range(LEADING_WORDS), *(at[n >= least] + LEADING_WORDS).tolist()}
+                out.append(b" ".join([w if i in kept else b"*" for i, w in enumerate(line.split(b" "))]))
+            yield pa.record_batch([batch["key"], pa.array(out, pa.binary())], ["key", "template"])
+
+    made = candidates.select("key", "leaf", "docs", "shared", "n_words").mapInArrow(steps, "key long, leaf long, docs array<long>, least long, kept long")
+    made = written(made, "templates")
+    in_documents = made.select("leaf", "kept", F.explode("docs").alias("doc_id")).distinct().groupBy("leaf", "kept").count()
+    recurring = in_documents.where(F.col("count") >= min_documents).drop("count")
+    least = made.join(recurring, ["leaf", "kept"]).groupBy("key").agg(F.min("least").alias("least"))
+    alike = candidates.where(F.size("docs") < min_documents).join(least, "key").select("key", "line", "shared", "least")
+    same = counted.where(F.size("docs") >= min_documents).select("key", F.col("line").alias("template"))
+    return same.union(alike.mapInArrow(texts, "key long, template binary"))
+
+
+def boilerplate_templates(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``(template, n_documents, n_lines)`` of the templates that ``drop_boilerplate`` drops, with ``*`` for a variable word."""
+    lines = _lines(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text")))
+    keyed = written(_keyed(lines).drop("line"), "line-keys")
+    found = keyed.join(recurring_lines(lines, keyed, min_documents), "key").groupBy("template", "doc_id").agg(F.count("*").alias("n_lines"))
+    report = found.groupBy("template").agg(F.count("doc_id").alias("n_documents"), F.sum("n_lines").alias("n_lines"))
+    return report.withColumn("template", F.col("template").cast("string"))
 
 
 def drop_boilerplate(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``(doc_id, n_lines, n_dropped, text)`` per row, the text without boilerplate lines.
 
     Blank lines stay and are not counted. Null texts stay null. Rows that share
-    a doc_id count as one document and lose the same line places. Other columns
-    are left out.
+    a doc_id count as one document and lose the same line places. Rows without
+    one are not counted and keep all their lines. Other columns are left out.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     lines = _lines(texts.withColumn("text", F.col("text").cast("binary")))
     keyed = written(_keyed(lines).drop("line"), "line-keys")
-    drops = keyed.join(recurring_lines(lines, keyed, min_documents), "key").groupBy("doc_id").agg(F.collect_set("at").alias("drop"))
+    drops = keyed.join(recurring_lines(lines, keyed, min_documents).select("key"), "key").groupBy("doc_id").agg(F.collect_set("at").alias("drop"))
     split = texts.join(drops, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
     at = F.coalesce("drop", F.array().cast("array<int>"))
     return split.select(
