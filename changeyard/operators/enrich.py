@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 MISSING_CUSTOMER_NAME = "Unknown"
 MISSING_CUSTOMER_TIER = "Bronze"
 
+# Parts that each customer's changes are dealt into for the lookup, so that no
+# task gets all changes of a customer who places a large share of the orders.
+CUSTOMER_PARTS = 8
+
 
 def first_match(customers: DataFrame) -> DataFrame:
     """One customer document per non-null customer_id: the lowest ``_id``.
@@ -32,17 +36,23 @@ def enrich_orders(changes: DataFrame, customers: DataFrame) -> DataFrame:
     customer's values, nulls included; a miss (or a null customer_id) gives
     Unknown and Bronze. The join has no time term: customers are taken as
     they are when the job runs. Adaptive execution broadcasts the customer
-    side when its measured size is under the broadcast threshold and
-    otherwise splits skewed customer keys of the sort-merge join.
+    side when its measured size is under the broadcast threshold. Otherwise
+    the changes of one customer, or of none, are shuffled in
+    ``CUSTOMER_PARTS`` parts by their ``seq``, each beside a copy of the
+    customer.
     """
     lookup = first_match(customers).select(
         F.col("customer_id").alias("_match_customer_id"),
         F.col("_id").alias("_match_id"),
         F.col("name").alias("_match_name"),
         F.col("tier").alias("_match_tier"),
+        F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1))).alias("_match_part"),
     )
+    part = F.pmod(F.xxhash64(changes["seq"]), F.lit(CUSTOMER_PARTS)).cast("int")
     joined = changes.join(
-        lookup, changes["customer_id"] == lookup["_match_customer_id"], "left"
+        lookup,
+        (changes["customer_id"] == lookup["_match_customer_id"]) & (part == lookup["_match_part"]),
+        "left",
     )
     matched = F.col("_match_id").isNotNull()
     return joined.withColumns(
@@ -54,4 +64,4 @@ def enrich_orders(changes: DataFrame, customers: DataFrame) -> DataFrame:
                 F.lit(MISSING_CUSTOMER_TIER)
             ),
         }
-    ).drop("_match_customer_id", "_match_id", "_match_name", "_match_tier")
+    ).drop("_match_customer_id", "_match_id", "_match_name", "_match_tier", "_match_part")
