@@ -4,10 +4,10 @@ Every window of ``length`` bytes is filed under its anchor, the 16 bytes in it
 whose hash is lowest. Equal windows have equal anchors, so only text around
 anchors that occur twice is compared. Such text is dealt out in blocks. Each
 block is sorted into a suffix array, and its Burrows-Wheeler transform is
-searched breadth-first: the interval of a string is extended backward byte by
-byte, which yields the common prefixes of neighbouring suffixes in increasing
-order. The search ends at ``length``; suffixes not told apart by then start
-with the same window.
+searched breadth-first: the interval of a string, of eight bytes at first, is
+extended backward byte by byte, which yields the common prefixes of
+neighbouring suffixes in increasing order. The search ends at ``length``;
+suffixes not told apart by then start with the same window.
 """
 
 from __future__ import annotations
@@ -108,22 +108,33 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """
     width, done = len(text).bit_length(), 5
     order, ordered = _sorted_places(_eights(text, ">") >> np.uint64(24), 40)
-    while done < depth:
+    order = order.astype(np.int32)
+    # A suffix ranks as the first place of those that start alike. Only places that several share are sorted again.
+    places, rank = np.arange(len(text), dtype=np.int32), np.empty(len(text), np.uint32)
+    while True:
+        new = np.r_[True, ordered[1:] != ordered[:-1]]
+        first = np.maximum.accumulate(np.where(new, places, 0))
+        rank[order[places]] = first
+        shared = ~(new & np.r_[new[1:], True])
+        places, first = places[shared], first[shared]
+        if done >= depth or not len(places):
+            return order
         step = min(done, depth - done)
-        rank = np.empty(len(text), np.uint64)
-        rank[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])
-        order, ordered = _sorted_places((rank << np.uint64(width)) | np.roll(rank, -step), 2 * width)
+        starts = order[places]
+        then = np.take(rank, starts + step, mode="wrap")
+        turn, ordered = _sorted_places((first.astype(np.uint64) << np.uint64(width)) | then, 2 * width)
+        order[places] = starts[turn]
         done += step
-    return order
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
     """Length of the common prefix of each suffix in ``order`` with the one before it; -1 where it is ``least`` or more.
 
     An interval of ``order`` holds the suffixes that start with one string.
-    Where it ends, the common prefix is shorter than the string. Strings are
-    extended backward, through the bytes before their suffixes, only while
-    they find ends that no shorter string had.
+    Where it ends, the common prefix is shorter than the string. Strings of
+    eight bytes are read off the suffixes. They are extended backward, through
+    the bytes before their suffixes, only while they find ends that no shorter
+    string had. ``least`` is eight or more.
     """
     n = len(text)
     before = text[order - 1]
@@ -142,8 +153,16 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarr
 
     prefix = np.full(n + 1, -1, np.int32)
     prefix[[0, n]] = 0
-    low, high = np.array([0]), np.array([n - 1])
-    for length in range(least):
+    eights = _eights(text, ">")[order]
+    differ = eights[1:] ^ eights[:-1]
+    alike = np.zeros(n - 1, np.int8)
+    for bits in range(0, 64, 8):
+        alike += differ < np.uint64(1 << bits)
+    prefix[1:n] = np.where(alike < 8, alike, -1)
+    begins = np.flatnonzero(prefix[:n] >= 0)
+    high = np.flatnonzero(prefix[1:] == 7)
+    low = begins[np.searchsorted(begins, high, "right") - 1]
+    for length in range(8, least):
         runs = run[high] - run[low] + 1
         offset = np.cumsum(runs) - runs
         inside = np.arange(runs.sum()) + np.repeat(run[low] - offset, runs)

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from changeyard.llm import repeated_bytes
 from changeyard.llm.repeated_bytes import common_prefixes, documents_without_repeated_bytes, suffix_order, without_repeated_bytes
 
 SCHEMA = "doc_id long, text string, spans string, version int"
@@ -76,3 +77,14 @@ def test_common_prefixes_of_neighbouring_suffixes(letters):
     assert starts == sorted(starts)
     common = [next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), -1) for a, b in zip(starts, starts[1:])]
     assert common_prefixes(text, order, least).tolist() == [0, *common]
+
+
+def test_suffixes_told_apart_are_not_sorted_again(monkeypatch):
+    text = np.random.default_rng(5).integers(0, 256, 5000).astype(np.uint8)
+    text[3000:3300] = text[1000:1300]
+    sizes, plain = [], repeated_bytes._sorted_places
+    monkeypatch.setattr(repeated_bytes, "_sorted_places", lambda key, bits: sizes.append(len(key)) or plain(key, bits))
+    order = suffix_order(text, 201)
+    around = bytes(text) * 2
+    assert [around[p : p + 201] for p in order] == sorted(around[p : p + 201] for p in range(5000))
+    assert sizes[0] == 5000 and max(sizes[1:]) <= 600
