@@ -164,8 +164,8 @@ def apply_messages(
     """Classify, quarantine, compact and merge one batch of orders messages.
 
     With a ``staging`` folder the settled messages are written once and read
-    back (backfills: the copy cuts the lineage of a large job). Without it
-    they are persisted for the duration of the call (micro-batches: no extra
+    back (backfills and backlogs: the copy cuts the lineage of a large job,
+    whose messages would fill the memory). Without it they are persisted for the duration of the call (micro-batches: no extra
     write; a lost executor recomputes from the batch's source files), and
     only the customers named in the batch are looked up, so a micro-batch
     does not aggregate the whole customer collection.
@@ -173,6 +173,8 @@ def apply_messages(
     ``messages`` are ``(seq, value)``, with ``ts`` for a warehouse in capture order.
     """
     projected = project_messages(messages, clock(now))
+    # Later steps read only the document's id from the payload, so only that is shuffled and held in memory.
+    projected = projected.withColumn("data", F.create_map(F.lit("_id"), F.element_at("data", F.lit("_id"))))
     if warehouse.by_capture:
         projected = projected.withColumn("seq", capture_position("seq"))
     if staging is not None:

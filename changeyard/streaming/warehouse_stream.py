@@ -10,6 +10,7 @@ are always applied.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -26,12 +27,19 @@ def merge_batch_function(
     warehouse: Warehouse,
     customers: Callable[[SparkSession], DataFrame],
     now: str | datetime | None = None,
+    backlog: bool = False,
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function: classify, quarantine, compact, merge."""
+    """The ``foreachBatch`` function: classify, quarantine, compact, merge.
+
+    The batches of a ``backlog`` may hold a large part of the log. Their
+    checked messages are written once, as a backfill does. In memory they
+    take about ten times the size of the files that a task reads.
+    """
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        apply_messages(spark, warehouse, batch.select("seq", "value", "ts"), customers(spark), now, None)
+        staging = f"{warehouse.location}/_staging/batch-{uuid.uuid4().hex}" if backlog else None
+        apply_messages(spark, warehouse, batch.select("seq", "value", "ts"), customers(spark), now, staging)
 
     return merge_batch
 
@@ -48,12 +56,12 @@ def start_warehouse_stream(
 ):
     """Start the streaming merge of ``messages`` into ``warehouse``.
 
-    With ``available_now`` the query processes what is there and stops;
-    otherwise it runs on a ``processing_time`` trigger. ``now`` fixes the
+    With ``available_now`` the query processes what is there, as a backlog, and
+    stops; otherwise it runs on a ``processing_time`` trigger. ``now`` fixes the
     processing time of all rows; by default it is when their batch runs.
     """
     warehouse.create()
-    fn = merge_batch or merge_batch_function(warehouse, customers, now)
+    fn = merge_batch or merge_batch_function(warehouse, customers, now, backlog=available_now)
     writer = messages.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

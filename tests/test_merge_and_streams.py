@@ -141,3 +141,21 @@ def test_clustered_merge_equals_the_join_merge(spark, small_dir):
     assert _rows(clustered.drop("_bucket")) == _rows(merge_orders(stored, batch))
     again = merge_orders_clustered(clustered, batch.select("*", bucket), "_bucket")
     assert _rows(again.drop("_bucket")) == _rows(clustered.drop("_bucket"))
+
+
+def test_a_backlog_is_not_held_in_memory(spark, tmp_path, monkeypatch):
+    from changeyard.schemas import TABLE_SCHEMAS
+
+    # Changes made up for the test: an order of a known customer, then its new status.
+    change = '{"operation": "%s", "data": {"_id": "d1", "order_id": "ORDER-1", "customer_id": "C-1", "amount": 5, "status": "%s"}}'
+    values = [change % ("insert", "pending"), change % ("update", "shipped")]
+    log = spark.createDataFrame([(i, "orders-cdc", v) for i, v in enumerate(values)], "seq long, topic string, value string")
+    log = log.selectExpr("seq", "topic", "binary(null) as key", "binary(value) as value", "timestamp_ntz'2024-05-01' as ts")
+    log.write.parquet(f"{tmp_path}/topic_messages.parquet")
+    customer = spark.createDataFrame([("a", "C-1", "Ann", "Gold", None, None)], TABLE_SCHEMAS["customer_docs"])
+    customer.write.parquet(f"{tmp_path}/customer_docs.parquet")
+    held, persist = [], type(log).persist
+    monkeypatch.setattr(type(log), "persist", lambda rows, *level: held.append(rows.columns) or persist(rows, *level))
+    rows = streams.backfill_then_stream(spark, str(tmp_path), cut=0).collect()
+    assert [(r.order_id, r.customer_name, r.status) for r in rows] == [("ORDER-1", "Ann", "shipped")]
+    assert held == []
